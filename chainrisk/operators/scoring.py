@@ -153,3 +153,26 @@ def scored_transactions(features: DataFrame) -> DataFrame:
         risk_level("fraud_score").alias("risk_level"),
         (F.col("risk_score") > 0.5).cast("int").alias("truth"),
     )
+
+
+def context_free_feature_table(normalized: DataFrame, usd_per_eth: float = USD_PER_ETH) -> DataFrame:
+    """The 26-column feature table of normalized requests with empty context, plus ``request_id``.
+
+    Sender, receiver and network figures are 0, so the ratios take their defaults (1, 1, 0) and
+    the frequency anomaly is 0; ``risk_score`` follows the rules.
+    """
+    from chainrisk.operators import features as feat
+    from chainrisk.schemas import FEATURE_COLUMNS
+
+    base = feat.basic_features(normalized, usd_per_eth, extra=["request_id"])
+    zeros = {
+        "sender_total_sent": 0.0, "sender_transaction_count": 0, "sender_avg_transaction_value": 0.0,
+        "sender_unique_recipients": 0, "sender_account_age_hours": 0.0, "receiver_total_received": 0.0,
+        "receiver_unique_senders": 0, "network_avg_gas_price": 0.0, "network_transaction_frequency": 0.0,
+        "network_contract_interaction_rate": 0.0, "gas_price_anomaly": 1.0, "transaction_value_anomaly": 1.0,
+        "sender_to_receiver_ratio": 0.0, "transaction_frequency_anomaly": 0.0,
+    }
+    f = base.select("*", *[F.lit(v).cast("long" if isinstance(v, int) else "double").alias(k)
+                           for k, v in zeros.items()])
+    f = feat.with_risk_score(f)
+    return f.select(*FEATURE_COLUMNS, "request_id")

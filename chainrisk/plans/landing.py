@@ -63,16 +63,21 @@ def land_blocks_job(spark: SparkSession, root: str, start: int | None = None, en
                        start, end)
 
 
+def batch_of(period: str = "day") -> F.Column:
+    """Landing batch id: the first day of the UTC day or week of ``landed_at``."""
+    if period not in ("day", "week"):
+        raise ValueError("period is 'day' or 'week'")
+    return F.date_format(F.date_trunc(period, "landed_at"), "yyyy-MM-dd")
+
+
 def landing_batches(txs: DataFrame, period: str = "day") -> list[str]:
-    """Batch ids in landing order: one per UTC day (or week) of ``landed_at``."""
-    fmt = {"day": "yyyy-MM-dd", "week": "yyyy-'W'ww"}[period]
-    ids = txs.select(F.date_format("landed_at", fmt).alias("b")).distinct().orderBy("b").collect()
+    """Batch ids in landing order (one small row per batch reaches the driver)."""
+    ids = txs.select(batch_of(period).alias("b")).distinct().orderBy("b").collect()
     return [r["b"] for r in ids]
 
 
 def batch_rows(txs: DataFrame, batch_id: str, period: str = "day") -> DataFrame:
-    fmt = {"day": "yyyy-MM-dd", "week": "yyyy-'W'ww"}[period]
-    return txs.where(F.date_format("landed_at", fmt) == F.lit(batch_id))
+    return txs.where(batch_of(period) == F.lit(batch_id))
 
 
 def merge_transactions(txs: DataFrame, store_dir: str, period: str = "day") -> DataFrame:

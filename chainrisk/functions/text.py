@@ -7,7 +7,7 @@ Spark built-ins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainrisk.functions.units import col
@@ -44,72 +44,81 @@ def plain_value(c: str | Column) -> Column:
     return F.coalesce(col(c).cast("string"), F.lit("None"))
 
 
-def shortest_digits(c: str | Column) -> tuple[Column, Column, Column, Column]:
-    """Decomposes a double into (negative, digits, exponent, text) of its shortest decimal.
+def with_shortest_digits(df: DataFrame, c: str, p: str) -> DataFrame:
+    """Adds ``<p>neg``, ``<p>digits``, ``<p>e`` and ``<p>a``: the shortest decimal of double ``c``.
 
-    The value is ``digits[0].digits[1:] x 10^exponent``; ``digits`` has no leading or trailing
-    zeros and is empty for zero. ``text`` is the absolute JVM rendering (``Infinity``, ``NaN``).
+    The value is ``digits[0].digits[1:] x 10^e``; ``digits`` has no leading or trailing zeros and
+    is empty for zero; ``a`` is the absolute JVM text (``Infinity``, ``NaN``). Each step is its
+    own projection, so intermediate strings are computed once per row instead of being inlined
+    into every later use.
     """
-    c = col(c)
-    s = c.cast("string")
-    neg = s.startswith("-")
-    a = F.regexp_replace(s, "^-", "")
-    has_e = F.instr(a, "E") > 0
-    mant = F.when(has_e, F.substring_index(a, "E", 1)).otherwise(a)
-    exp_j = F.when(has_e, F.substring_index(a, "E", -1).cast("int")).otherwise(F.lit(0))
-    ip = F.substring_index(mant, ".", 1)
-    fp = F.when(F.instr(mant, ".") > 0, F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
-    fp_lead = F.regexp_replace(fp, "^0+", "")
-    ip_zero = ip == F.lit("0")
-    e = F.when(ip_zero, -(F.length(fp) - F.length(fp_lead) + 1)).otherwise(exp_j + F.length(ip) - 1)
-    raw = F.when(ip_zero, fp_lead).otherwise(F.concat(ip, fp))
-    digits = F.regexp_replace(raw, "0+$", "")
-    return neg, digits, e, a
-
-
-def python_float_repr(c: str | Column) -> Column:
-    """The shortest decimal that reads back as the double, in Python's ``repr`` style.
+    def q(name: str) -> Column:
+        return F.col(p + name)
+
+    df = df.withColumn(p + "s", F.col(c).cast("string"))
+    df = df.withColumn(p + "neg", q("s").startswith("-")).withColumn(p + "a", F.regexp_replace(q("s"), "^-", ""))
+    has_e = F.instr(q("a"), "E") > 0
+    df = df.withColumn(p + "mant", F.when(has_e, F.substring_index(q("a"), "E", 1)).otherwise(q("a"))) \
+        .withColumn(p + "expj", F.when(has_e, F.substring_index(q("a"), "E", -1).cast("int")).otherwise(F.lit(0)))
+    df = df.withColumn(p + "ip", F.substring_index(q("mant"), ".", 1)).withColumn(
+        p + "fp", F.when(F.instr(q("mant"), ".") > 0, F.substring_index(q("mant"), ".", -1)).otherwise(F.lit("")))
+    df = df.withColumn(p + "fpl", F.regexp_replace(q("fp"), "^0+", ""))
+    ip_zero = q("ip") == F.lit("0")
+    df = df.withColumn(p + "e", F.when(ip_zero, -(F.length(q("fp")) - F.length(q("fpl")) + 1))
+                       .otherwise(q("expj") + F.length(q("ip")) - 1)) \
+        .withColumn(p + "raw", F.when(ip_zero, q("fpl")).otherwise(F.concat(q("ip"), q("fp"))))
+    df = df.withColumn(p + "digits", F.regexp_replace(q("raw"), "0+$", ""))
+    return df.drop(*[p + n for n in ("s", "mant", "expj", "ip", "fp", "fpl", "raw")])
+
+
+def _drop_digits(df: DataFrame, p: str) -> DataFrame:
+    return df.drop(*[p + n for n in ("neg", "digits", "e", "a")])
+
+
+def with_python_float_repr(df: DataFrame, c: str, out: str) -> DataFrame:
+    """Adds ``out``: the shortest decimal that reads back as double ``c``, in Python's ``repr`` style.
 
     Spark prints doubles the way the JVM does (``1.0E-18``); this rewrites the same shortest
     digits into Python's layout (``1e-18``, ``-2.5``, ``1e+16``, ``-inf``).
     """
-    c = col(c)
-    neg, digits, e, a = shortest_digits(c)
+    p = f"_{out}_"
+    df = with_shortest_digits(df, c, p)
+    digits, e, a, neg = F.col(p + "digits"), F.col(p + "e"), F.col(p + "a"), F.col(p + "neg")
     n = F.length(digits)
     rest = F.substring(digits, F.lit(2), F.lit(400))
     sci_mant = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), rest)).otherwise(digits)
-    sci = F.concat(
-        sci_mant, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(e).cast("string"), 2, "0"),
-    )
-    fixed_pos = F.when(
-        n <= e + 1, F.concat(F.rpad(digits, e + 1, "0"), F.lit(".0"))
-    ).otherwise(F.concat(F.substring(digits, F.lit(1), e + 1), F.lit("."), F.substring(digits, e + 2, F.lit(400))))
+    sci = F.concat(sci_mant, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
+                   F.lpad(F.abs(e).cast("string"), 2, "0"))
+    fixed_pos = F.when(n <= e + 1, F.concat(F.rpad(digits, e + 1, "0"), F.lit(".0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), e + 1), F.lit("."), F.substring(digits, e + 2, F.lit(400))))
     fixed_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
-    body = F.when((e < -4) | (e >= 16), sci).when(e >= 0, fixed_pos).otherwise(fixed_neg)
-    body = F.when(digits == "", F.lit("0.0")).otherwise(body)
-    body = F.when(a == "Infinity", F.lit("inf")).when(a == "NaN", F.lit("nan")).otherwise(body)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
-    )
+    body = (F.when(a == "Infinity", F.lit("inf")).when(a == "NaN", F.lit("nan")).when(digits == "", F.lit("0.0"))
+            .when((e < -4) | (e >= 16), sci).when(e >= 0, fixed_pos).otherwise(fixed_neg))
+    text = F.when(F.col(c).isNull(), F.lit(None).cast("string")).otherwise(
+        F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body))
+    return _drop_digits(df.withColumn(out, text), p)
 
 
-def scaled_integer_text(c: str | Column, power: int) -> Column:
-    """Integer text of ``shortest_decimal(c) * 10^power``, truncated toward zero.
+def with_scaled_integer_text(df: DataFrame, c: str, power: int, out: str) -> DataFrame:
+    """Adds ``out``: integer text of ``shortest_decimal(c) * 10^power``, truncated toward zero.
 
     Works on the decimal digits, so 0.1 ETH gives exactly 100000000000000000 wei instead of
     the binary double's 100000000000000005.55. Null for null, NaN and infinities.
     """
-    c = col(c)
-    neg, digits, e, a = shortest_digits(c)
-    shift = e - F.length(digits) + 1 + power
+    p = f"_{out}_"
+    df = with_shortest_digits(df, c, p)
+    digits, e, a, neg = F.col(p + "digits"), F.col(p + "e"), F.col(p + "a"), F.col(p + "neg")
+    df = df.withColumn(p + "shift", e - F.length(digits) + 1 + power)
+    shift = F.col(p + "shift")
     whole = F.when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), F.greatest(shift, F.lit(0))))).otherwise(
-        F.substring(digits, F.lit(1), F.greatest(F.length(digits) + shift, F.lit(0)))
-    )
-    whole = F.when((digits == "") | (whole == ""), F.lit("0")).otherwise(whole)
-    signed = F.concat(F.when(neg & (whole != "0"), F.lit("-")).otherwise(F.lit("")), whole)
-    bad = c.isNull() | F.isnan(c) | (a == "Infinity")
-    return F.when(bad, F.lit(None).cast("string")).otherwise(signed)
+        F.substring(digits, F.lit(1), F.greatest(F.length(digits) + shift, F.lit(0))))
+    df = df.withColumn(p + "whole", F.when(digits == "", F.lit("0")).otherwise(whole))
+    w = F.col(p + "whole")
+    w = F.when(w == "", F.lit("0")).otherwise(w)
+    signed = F.concat(F.when(neg & (w != "0"), F.lit("-")).otherwise(F.lit("")), w)
+    bad = F.col(c).isNull() | F.isnan(F.col(c)) | (a == "Infinity")
+    df = df.withColumn(out, F.when(bad, F.lit(None).cast("string")).otherwise(signed))
+    return _drop_digits(df.drop(p + "shift", p + "whole"), p)
 
 
 def mask_text(c: str | Column, keep: int = 4) -> Column:

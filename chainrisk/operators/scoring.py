@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainrisk.functions import rules
-from chainrisk.functions.text import scaled_integer_text
+from chainrisk.functions.text import with_scaled_integer_text
 from chainrisk.functions.units import USD_PER_ETH, nan_to_null, wei_to_eth, wei_to_gwei
 from chainrisk.operators.validation import with_transaction_errors
 
@@ -41,12 +41,13 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     Amounts scale the shortest decimal of the double (0.1 ETH is exactly 10^17 wei), truncated
     toward zero; NaN and infinities become null; values too large for the type become null.
     """
-    value_text = scaled_integer_text("value", 18)
-    gas_text = scaled_integer_text("gas_price", 9)
+    staged = with_scaled_integer_text(requests, "value", 18, "_value_wei")
+    staged = with_scaled_integer_text(staged, "gas_price", 9, "_gas_price_wei")
+    value_text, gas_text = F.col("_value_wei"), F.col("_gas_price_wei")
     gas_used = nan_to_null(F.col("gas_used"))
     finite_gas_used = F.when(F.abs(gas_used) < F.lit(9.2e18), gas_used)
     inp = F.col("input_data")
-    return requests.select(
+    return staged.select(
         "request_id",
         F.col("transaction_hash").alias("hash"),
         "from_address",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainrisk.functions import rules
-from chainrisk.functions.text import python_float_repr
+from chainrisk.functions.text import with_python_float_repr
 from chainrisk.functions.units import is_infinite
 
 
@@ -111,7 +111,10 @@ def validation_report(checked: DataFrame) -> DataFrame:
 
 
 def feature_errors(features: Sequence[str] = rules.REQUIRED_FEATURES) -> Column:
-    """Presence and finiteness first, per feature; then the non-negative range check."""
+    """Presence and finiteness first, per feature; then the non-negative range check.
+
+    Needs the ``_repr_<feature>`` columns added by ``with_feature_reprs``.
+    """
     checks: list[tuple[Column, str]] = []
     for f in features:
         c = F.col(f)
@@ -125,14 +128,21 @@ def feature_errors(features: Sequence[str] = rules.REQUIRED_FEATURES) -> Column:
         c = F.col(f)
         bad = c.isNotNull() & ~F.isnan(c) & (c < 0)
         checks.append(F.when(bad, F.concat(
-            F.lit(f"Feature {f} value "), python_float_repr(c), F.lit(" outside valid range [0, inf]"))))
+            F.lit(f"Feature {f} value "), F.col(f"_repr_{f}"), F.lit(" outside valid range [0, inf]"))))
     return F.array_compact(F.array(*checks))
 
 
+def with_feature_reprs(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    for f in features:
+        df = with_python_float_repr(df, f, f"_repr_{f}")
+    return df
+
+
 def validate_features(df: DataFrame, features: Sequence[str] = rules.REQUIRED_FEATURES,
                       key: str = "transaction_hash") -> DataFrame:
     errors = feature_errors(features)
-    return df.select(key, (F.size(errors) == 0).alias("is_valid"), errors.alias("errors"))
+    staged = with_feature_reprs(df.select(key, *features), features)
+    return staged.select(key, (F.size(errors) == 0).alias("is_valid"), errors.alias("errors"))
 
 
 def _is_floating(dt: T.DataType) -> bool:

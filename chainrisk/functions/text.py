@@ -79,7 +79,8 @@ def with_python_float_repr(df: DataFrame, c: str, out: str) -> DataFrame:
     """Adds ``out``: the shortest decimal that reads back as double ``c``, in Python's ``repr`` style.
 
     Spark prints doubles the way the JVM does (``1.0E-18``); this rewrites the same shortest
-    digits into Python's layout (``1e-18``, ``-2.5``, ``1e+16``, ``-inf``).
+    digits into Python's layout (``1e-18``, ``-2.5``, ``1e+16``, ``-inf``). The JVM writes at
+    least two digits, so near the smallest subnormals (``4.9E-324``) the digits can differ.
     """
     p = f"_{out}_"
     df = with_shortest_digits(df, c, p)
@@ -88,7 +89,8 @@ def with_python_float_repr(df: DataFrame, c: str, out: str) -> DataFrame:
     rest = F.substring(digits, F.lit(2), F.lit(400))
     sci_mant = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), rest)).otherwise(digits)
     sci = F.concat(sci_mant, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(e).cast("string"), 2, "0"))
+                   F.when(F.abs(e) < 10, F.concat(F.lit("0"), F.abs(e).cast("string")))
+                   .otherwise(F.abs(e).cast("string")))
     fixed_pos = F.when(n <= e + 1, F.concat(F.rpad(digits, e + 1, "0"), F.lit(".0"))).otherwise(
         F.concat(F.substring(digits, F.lit(1), e + 1), F.lit("."), F.substring(digits, e + 2, F.lit(400))))
     fixed_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)

@@ -76,16 +76,18 @@ def test_pseudonym_salt_and_case(spark):
 
 def test_encryption_round_trip_and_tamper(spark):
     key = bytes(range(32))  # made up for the test
-    df = spark.createDataFrame([("0x" + "c" * 40, 1), (None, 2), ("short", 3)], "address string, n int")
-    enc = privacy.encrypt_columns(df, key).cache()
-    first = {r["n"]: r["address"] for r in enc.collect()}
-    second = {r["n"]: r["address"] for r in privacy.encrypt_columns(df, key).collect()}
-    assert first[1] != second[1] and first[2] is None and second[2] is None
-    dec = privacy.decrypt_columns(enc, key).orderBy("n").collect()
-    assert [r["address"] for r in dec] == ["0x" + "c" * 40, None, "short"] and all(r["decrypt_ok"] for r in dec)
-    wrong = privacy.decrypt_columns(enc, bytes(32)).orderBy("n").collect()
-    assert [r["decrypt_ok"] for r in wrong] == [False, True, False]
-    flipped = enc.withColumn("address", F.concat(F.substring("address", 1, 20), F.unhex(F.lit("00")),
+    df = spark.createDataFrame([("0x" + "c" * 40, 1), (None, 2), ("short", 3), ("0x" + "c" * 40, 4)],
+                               "address string, n int")
+    enc = privacy.encrypt_columns(df, key)
+    cipher = {r["n"]: r["address"] for r in enc.collect()}
+    assert cipher[1] != cipher[4] and cipher[2] is None
+    stored = spark.createDataFrame([(k, v) for k, v in cipher.items()], "n int, address binary")
+    dec = privacy.decrypt_columns(stored, key).orderBy("n").collect()
+    assert [r["address"] for r in dec] == ["0x" + "c" * 40, None, "short", "0x" + "c" * 40]
+    assert all(r["decrypt_ok"] for r in dec)
+    wrong = privacy.decrypt_columns(stored, bytes(32)).orderBy("n").collect()
+    assert [r["decrypt_ok"] for r in wrong] == [False, True, False, False]
+    flipped = stored.withColumn("address", F.concat(F.substring("address", 1, 20), F.unhex(F.lit("00")),
                                                  F.expr("substring(address, 22)")))
     bad = privacy.decrypt_columns(flipped, key).orderBy("n").collect()
     assert bad[0]["decrypt_ok"] is False and bad[0]["address"] is None

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from chainrisk.operators import features as feat
 from chainrisk.operators.validation import valid_current_transactions
-from chainrisk.session import new_run_dir
+from chainrisk.session import materialize, new_run_dir
 from chainrisk.sources.tables import read_table
 
 
 def valid_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Valid current transactions of ``chain_txs``: rule-passing rows, latest landing per hash."""
-    return valid_current_transactions(read_table(spark, root, "chain_txs"))
+    """Valid current transactions of ``chain_txs``: rule-passing rows, latest landing per hash.
+
+    Written once per job (see ``materialize``), since most jobs read them in several branches.
+    """
+    return materialize(valid_current_transactions(read_table(spark, root, "chain_txs")), "valid_transactions")
 
 
 def engineer_features_job(spark: SparkSession, root: str) -> DataFrame:

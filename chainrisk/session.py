@@ -69,6 +69,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Writes ``df`` once as Parquet under a new run folder and returns it read back.
+
+    For a DataFrame that several branches of one plan read (for example the deduplicated
+    transactions that feed the row features, the pair aggregate and the network profile), this
+    replaces one recomputation per branch with one columnar write; each branch still reads only
+    its columns, and adaptive execution plans the rest with the written table's real size.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:")
 

@@ -9,14 +9,15 @@ Scale notes:
       to one row per (sender, receiver) pair, then counted per address. A hot address (an
       exchange wallet sending a third of all rows) is spread over many tasks by the pair
       shuffle, and the second aggregate is combined map-side, so no task holds its rows.
-    * Profiles grow with the number of addresses, so they are never forced to broadcast; the
-      joins are shuffle joins that adaptive execution may split when a key is skewed.
+    * Profiles grow with the number of addresses, so they are never forced to broadcast. Only
+      the few hot addresses (at most 1,000, each above 1/1000 of the rows) are split off and
+      joined map-side from a broadcast; all other rows take the shuffle join.
     * The network profile is exactly one row, the only side that is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,10 +188,36 @@ def network_profile(txs: DataFrame, window_hours: int = FEATURE_WINDOW_HOURS) ->
     ).select(*NETWORK_PROFILE_COLUMNS)
 
 
+MAX_HOT_KEYS = 1000
+
+
+def hot_split_left_join(rows: DataFrame, row_key: str, lookup: DataFrame, key: str, weight: str,
+                        max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """Left join of ``rows`` to a one-row-per-key ``lookup``, with hot keys split off.
+
+    A key is hot when its ``weight`` (its share of the rows, such as a sender's transaction
+    count) exceeds ``1 / max_hot`` of the total weight, so at most ``max_hot`` keys are hot:
+    that set is small by construction and is broadcast. Rows of hot keys join it map-side and
+    never enter a shuffle; the other rows take the ordinary shuffle join. An exchange wallet
+    sending a third of all rows therefore never lands in a single join task.
+    """
+    total = lookup.agg(F.sum(weight).alias("_total_weight"))
+    hot = lookup.crossJoin(F.broadcast(total)).where(
+        F.col(weight) * F.lit(max_hot) > F.col("_total_weight")).drop("_total_weight")
+    payload = hot.drop(weight)
+    hot_rows = rows.join(F.broadcast(payload), rows[row_key] == payload[key], "inner").drop(key)
+    cold_rows = rows.join(F.broadcast(payload.select(F.col(key).alias("_hot_key"))),
+                          rows[row_key] == F.col("_hot_key"), "left_anti")
+    cold_lookup = lookup.drop(weight)
+    cold = cold_rows.join(cold_lookup, cold_rows[row_key] == cold_lookup[key], "left").drop(key)
+    return hot_rows.unionByName(cold)
+
+
 def join_sender(features: DataFrame, senders: DataFrame) -> DataFrame:
     """Left equi-join of the sender's sent-side profile; 0 when the sender is unknown."""
     s = senders.select(
         F.col("address").alias("_s_address"),
+        F.col("transaction_count").alias("_s_weight"),
         F.col("total_sent").alias("sender_total_sent"),
         F.col("transaction_count").alias("sender_transaction_count"),
         F.col("avg_transaction_value").alias("sender_avg_transaction_value"),
@@ -198,19 +225,23 @@ def join_sender(features: DataFrame, senders: DataFrame) -> DataFrame:
         ((F.col("last_transaction_time") - F.col("first_transaction_time")).cast("double") / 3600.0)
         .alias("sender_account_age_hours"),
     )
-    j = features.join(s, features["from_address"] == s["_s_address"], "left").drop("_s_address")
+    j = hot_split_left_join(features, "from_address", s, "_s_address", "_s_weight")
     return j.fillna(0, subset=["sender_total_sent", "sender_transaction_count", "sender_avg_transaction_value",
                                "sender_unique_recipients", "sender_account_age_hours"])
 
 
 def join_receiver(features: DataFrame, receivers: DataFrame) -> DataFrame:
-    """Left equi-join of the receiver's received-side profile; 0 when unknown."""
+    """Left equi-join of the receiver's received-side profile; 0 when unknown.
+
+    Distinct senders stand for a receiver's weight: busy contracts have many.
+    """
     r = receivers.select(
         F.col("address").alias("_r_address"),
+        F.col("unique_senders_count").alias("_r_weight"),
         F.col("total_received").alias("receiver_total_received"),
         F.col("unique_senders_count").alias("receiver_unique_senders"),
     )
-    j = features.join(r, features["to_address"] == r["_r_address"], "left").drop("_r_address")
+    j = hot_split_left_join(features, "to_address", r, "_r_address", "_r_weight")
     return j.fillna(0, subset=["receiver_total_received", "receiver_unique_senders"])
 
 
@@ -261,16 +292,21 @@ def features_with_context(base: DataFrame, senders: DataFrame, receivers: DataFr
 
 
 def engineer_features(txs: DataFrame, window_hours: int = FEATURE_WINDOW_HOURS,
-                      extra: Sequence[str] = ()) -> DataFrame:
+                      extra: Sequence[str] = (),
+                      keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Transactions to the 26-column feature table; profiles cover the whole batch.
 
     ``txs`` should hold one row per hash (for example valid current transactions). ``extra``
-    transaction columns (such as ``block_number``) follow the 26 feature columns.
+    transaction columns (such as ``block_number``) follow the 26 feature columns. ``keep``, when
+    given, stores each profile table once (for example ``chainrisk.session.materialize``), so
+    that the lookups read it instead of recomputing its aggregate per use.
     """
     pairs = address_pairs(txs)
+    senders, receivers = sender_profiles(txs, pairs), receiver_profiles(txs, pairs)
+    if keep is not None:
+        senders, receivers = keep(senders, "sender_profiles"), keep(receivers, "receiver_profiles")
     return features_with_context(
-        basic_features(txs, extra=extra), sender_profiles(txs, pairs), receiver_profiles(txs, pairs),
-        network_profile(txs, window_hours), window_hours, extra,
+        basic_features(txs, extra=extra), senders, receivers, network_profile(txs, window_hours), window_hours, extra,
     )
 
 

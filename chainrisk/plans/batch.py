@@ -22,7 +22,7 @@ from chainrisk.operators.summary import numeric_columns, numeric_summary
 from chainrisk.operators.validation import valid_current_transactions
 from chainrisk.plans.lookups import recent_transactions
 from chainrisk.schemas import FEATURE_COLUMNS, NETWORK_PROFILE_COLUMNS
-from chainrisk.session import checkpoint_dir, storage_dir
+from chainrisk.session import checkpoint_dir, materialize, storage_dir
 from chainrisk.sources import files
 from chainrisk.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def run_feature_batch(txs: DataFrame, out_dir: str, runs_path: str, head: int |
                          runs_path)
         return _empty_run(spark, "no_data"), {}
     files.write_raw(secure_transactions(current), f"{out_dir}/raw")
-    features = feat.engineer_features(current).checkpoint(eager=True)
+    features = feat.engineer_features(current, keep=materialize).checkpoint(eager=True)
     addresses = current.select(F.col("from_address").alias("a")).unionByName(
         current.select(F.col("to_address").alias("a"))).where(F.col("a").isNotNull()).distinct().count()
     network = feat.network_profile(current).collect()[0].asDict()

@@ -21,7 +21,7 @@ def valid_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def engineer_features_job(spark: SparkSession, root: str) -> DataFrame:
     """The 26-column feature table over all valid current transactions."""
-    return feat.engineer_features(valid_transactions(spark, root))
+    return feat.engineer_features(valid_transactions(spark, root), keep=materialize)
 
 
 def riskiest(features: DataFrame, k: int = 100) -> DataFrame:

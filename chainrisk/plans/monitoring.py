@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from chainrisk.operators import features as feat
 from chainrisk.operators import monitoring, scoring
 from chainrisk.plans.features import valid_transactions
+from chainrisk.session import materialize
 from chainrisk.sources.tables import read_table
 
 
 def scored_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows with the dashboard heuristic score, tier, flag and rule truth."""
-    f = feat.engineer_features(valid_transactions(spark, root), extra=["block_number"])
+    f = feat.engineer_features(valid_transactions(spark, root), extra=["block_number"], keep=materialize)
     return scoring.scored_transactions(f)
 
 

@@ -9,6 +9,7 @@ from chainrisk.operators import summary, validation
 from chainrisk.operators.joins import join_balances
 from chainrisk.plans.features import engineer_features_job, valid_transactions
 from chainrisk.schemas import TABLES
+from chainrisk.session import materialize
 from chainrisk.sources.tables import read_table
 
 # Feature columns checked for outliers by default.
@@ -43,7 +44,7 @@ def table_quality_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Model-input checks over the feature table joined with sender and receiver balances."""
     txs = valid_transactions(spark, root)
-    f = feat.engineer_features(txs)
+    f = feat.engineer_features(txs, keep=materialize)
     balances = join_balances(txs, read_table(spark, root, "address_balances")).select(
         "transaction_hash", "sender_balance", "receiver_balance")
     return validation.validate_features(f.join(balances, "transaction_hash"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainrisk.functions.units import nan_to_null
+from chainrisk.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
@@ -26,14 +27,16 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None, approxi
                     accuracy: int = 10000) -> DataFrame:
     """Per numeric column: rows, nulls (NaN included), mean, sample std, min, max and median.
 
-    The median interpolates between the two middle values (Spark's exact ``percentile``), or is
-    ``percentile_approx`` when ``approximate`` is set for columns too large to buffer.
+    The median interpolates between the two middle values and is found exactly by distributed
+    range refinement (``chainrisk.operators.quantiles``), or is ``percentile_approx`` when
+    ``approximate`` is set.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
+    medians = {} if approximate else exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5])
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         x = nan_to_null(F.col(c).cast("double"))
-        med = F.percentile_approx(x, 0.5, accuracy) if approximate else F.percentile(x, 0.5)
+        med = F.percentile_approx(x, 0.5, accuracy) if approximate else F.lit(medians[c][0])
         aggs += [
             F.count_if(x.isNull()).alias(f"n{i}"), F.avg(x).alias(f"a{i}"), F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), med.cast("double").alias(f"md{i}"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from chainrisk.functions import rules
 from chainrisk.functions.text import with_python_float_repr
 from chainrisk.functions.units import is_infinite
+from chainrisk.operators.quantiles import exact_quantiles
 
 
 def with_transaction_errors(df: DataFrame) -> DataFrame:
@@ -245,15 +246,16 @@ def iqr_flags(df: DataFrame, columns: Sequence[str], key: str = "transaction_has
               approximate: bool = False, accuracy: int = 10000, suffix: str = "_outlier") -> DataFrame:
     """Outside ``[Q1 - 1.5 IQR, Q3 + 1.5 IQR]``, strictly; null values are never flagged.
 
-    Exact quartiles use Spark's interpolating ``percentile``. The approximate mode uses
-    ``percentile_approx`` whose rank error is at most ``n / accuracy``, for tables whose columns
-    are too large to buffer exactly.
+    Exact quartiles are interpolated order statistics found by distributed range refinement;
+    the approximate mode uses ``percentile_approx`` (rank error at most ``n / accuracy``) in one
+    pass, for very large tables.
     """
     if approximate:
-        aggs = [F.percentile_approx(c, [0.25, 0.75], accuracy).alias(f"q_{c}") for c in columns]
+        stats = df.agg(*[F.percentile_approx(c, [0.25, 0.75], accuracy).alias(f"q_{c}") for c in columns])
     else:
-        aggs = [F.percentile(c, [0.25, 0.75]).alias(f"q_{c}") for c in columns]
-    stats = df.agg(*aggs)
+        q = exact_quantiles(df, {c: F.col(c) for c in columns}, [0.25, 0.75])
+        stats = df.sparkSession.range(1).select(
+            *[F.array(*[F.lit(v).cast("double") for v in q[c]]).alias(f"q_{c}") for c in columns])
     joined = df.select(key, *columns).crossJoin(F.broadcast(stats))
     flags = []
     for c in columns:

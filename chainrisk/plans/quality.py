@@ -55,7 +55,8 @@ def zscore_flags_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_flags_job(spark: SparkSession, root: str) -> DataFrame:
-    return validation.iqr_flags(engineer_features_job(spark, root), OUTLIER_COLUMNS)
+    """Exact quartiles take a few passes, so the feature table is written once first."""
+    return validation.iqr_flags(materialize(engineer_features_job(spark, root), "features"), OUTLIER_COLUMNS)
 
 
 def approx_iqr_flags_job(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +68,8 @@ def categorical_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return summary.numeric_summary(engineer_features_job(spark, root))
+    """Exact medians take a few passes, so the feature table is written once first."""
+    return summary.numeric_summary(materialize(engineer_features_job(spark, root), "features"))
 
 
 def chain_head_job(spark: SparkSession, root: str) -> DataFrame:

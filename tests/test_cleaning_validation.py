@@ -136,3 +136,19 @@ def test_histogram_bins(spark):
     flat = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     h2 = {r["bin"]: r["count"] for r in monitoring.histogram(flat, {"x": F.col("x")}, bins=3).collect()}
     assert h2 == {1: 2, 2: 0, 3: 0}
+
+
+@pytest.mark.parametrize("limit", [50_000, 10])
+def test_exact_quantiles_match_sorting(spark, limit):
+    from chainrisk.operators.quantiles import exact_quantiles
+    rnd = random.Random(7)
+    values = [rnd.choice([0.0, 21000.0, rnd.lognormvariate(0, 3), -rnd.random()]) for _ in range(3000)]
+    values += [INF, -INF, INF, NAN, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(df, {"x": F.col("x")}, [0.0, 0.25, 0.5, 0.75, 1.0], buckets=8, direct_limit=limit)["x"]
+    clean = sorted(v for v in values if v is not None and not math.isnan(v))
+    for p, g in zip([0.0, 0.25, 0.5, 0.75, 1.0], got):
+        pos = p * (len(clean) - 1)
+        lo, hi = clean[math.floor(pos)], clean[math.ceil(pos)]
+        want = lo if lo == hi else lo + (hi - lo) * (pos - math.floor(pos))
+        assert g == want

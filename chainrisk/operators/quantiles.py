@@ -9,9 +9,10 @@ module finds the exact order statistics instead by narrowing ranges:
    (combined map-side, so the shuffle carries at most ``buckets`` groups per rank and task). The
    bucket holding the rank becomes the new range, taken as the exact min and max of its values,
    so no value is lost to rounding at bucket edges.
-3. Once a range holds at most ``direct_limit`` values, those values are sorted directly.
+3. Once a range holds at most ``direct_limit`` values, those values are sorted in one task and
+   the wanted element is picked there.
 
-Only bucket counts and the final small sorted runs reach the driver. Interpolation follows the
+Only bucket counts and the picked values reach the driver. Interpolation follows the
 usual definition: the p-quantile of n sorted values is read at position p * (n - 1).
 """
 
@@ -91,9 +92,14 @@ def exact_quantiles(df: DataFrame, columns: Mapping[str, Column], probs: Sequenc
         for k, v in direct.items():
             runs.setdefault((k[0], v["lo"], v["hi"]), []).append(k)
         aggs = []
+        picks = []
         for i, (n, lo, hi) in enumerate(runs):
             inside = F.when(x[n].between(F.lit(lo), F.lit(hi)), x[n])
-            aggs.append(F.sort_array(F.collect_list(inside)).alias(f"run{i}"))
+            ordered = F.sort_array(F.collect_list(inside))
+            for k in runs[(n, lo, hi)]:
+                v = probes[k]
+                picks.append(k)
+                aggs.append(F.element_at(ordered, F.lit(v["rank"] - v["below"] + 1)).alias(f"pick{len(picks) - 1}"))
         split_keys = list(split)
         bucket_cols = []
         for j, k in enumerate(split_keys):
@@ -105,11 +111,9 @@ def exact_quantiles(df: DataFrame, columns: Mapping[str, Column], probs: Sequenc
                                       F.struct(F.lit(j).alias("t"), b.alias("b"), c.alias("v"))))
         if aggs:
             row = df.agg(*aggs).collect()[0]
-            for i, key in enumerate(runs):
-                values = row[f"run{i}"]
-                for k in runs[key]:
-                    v = probes.pop(k)
-                    resolved[k] = values[v["rank"] - v["below"]]
+            for i, k in enumerate(picks):
+                probes.pop(k)
+                resolved[k] = row[f"pick{i}"]
         if bucket_cols:
             hits = df.select(F.explode(F.array_compact(F.array(*bucket_cols))).alias("h")).select("h.*")
             counts = hits.groupBy("t", "b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),

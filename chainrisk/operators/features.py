@@ -312,3 +312,22 @@ def engineer_features(txs: DataFrame, window_hours: int = FEATURE_WINDOW_HOURS,
 
 def fired_rules_column() -> Column:
     return rules.fired_rules(rules.risk_rule_conditions())
+
+
+def address_risk_rollup(features: DataFrame, high_risk_above: float = 0.5) -> DataFrame:
+    """Per sending address: transactions, how many score above ``high_risk_above``, their share,
+    the highest and mean risk score and the ETH sent, for watch lists.
+
+    One keyed aggregate that combines map-side, so a hot sender is reduced before the shuffle.
+    """
+    high = F.col("risk_score") > F.lit(high_risk_above)
+    agg = features.groupBy(F.col("from_address").alias("address")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(high).alias("high_risk_transactions"),
+        F.max("risk_score").alias("max_risk_score"),
+        F.avg("risk_score").alias("mean_risk_score"),
+        F.sum("transaction_amount").alias("total_sent"),
+    )
+    return agg.select("address", "transactions", "high_risk_transactions",
+                      (F.col("high_risk_transactions") / F.col("transactions")).alias("high_risk_share"),
+                      "max_risk_score", "mean_risk_score", "total_sent")

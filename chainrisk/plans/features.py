@@ -58,3 +58,8 @@ def build_address_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Builds the per-address profile of all valid current transactions and stores it."""
     profiles = feat.address_profiles(valid_transactions(spark, root))
     return store_profiles(profiles, new_run_dir(spark, "address_profiles"))
+
+
+def address_risk_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per sending address: how many of its transactions score high, for watch lists."""
+    return feat.address_risk_rollup(engineer_features_job(spark, root))

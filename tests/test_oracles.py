@@ -14,6 +14,7 @@ SQL_DIR = Path(__file__).resolve().parents[1] / "chainrisk" / "plans" / "sql"
 JOBS = {
     "engineer_features": features.engineer_features_job,
     "riskiest_transactions": features.riskiest_transactions_job,
+    "address_risk_rollup": features.address_risk_rollup_job,
     "network_profile": features.network_profile_job,
     "build_address_profiles": features.build_address_profiles_job,
     "validate_transactions": quality.validate_transactions_job,

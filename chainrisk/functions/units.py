@@ -45,3 +45,13 @@ def is_infinite(c: str | Column) -> Column:
 def safe_ratio(num: Column, den: Column, default: float) -> Column:
     """``num / den`` when ``den > 0``, else ``default``; ANSI division never sees a zero."""
     return F.when(den > 0, num / F.when(den > 0, den)).otherwise(F.lit(default))
+
+
+def utc_wall_clock(ts: str | Column) -> Column:
+    """The timestamp shifted so that it reads as UTC wall-clock time in any session time zone."""
+    return F.to_utc_timestamp(col(ts), F.current_timezone())
+
+
+def utc_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(utc_wall_clock(ts))

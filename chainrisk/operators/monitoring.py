@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainrisk.functions.units import utc_date
 from chainrisk.operators.scoring import is_flagged, risk_level, served_score, unique_events
 from chainrisk.operators.validation import latest_per_key
 
@@ -73,7 +74,7 @@ def classification_metrics(log: DataFrame, reports: DataFrame) -> DataFrame:
 
 def daily_metrics(log: DataFrame, reports: DataFrame) -> DataFrame:
     """Accuracy, precision, recall and F1 per UTC day of the matched predictions."""
-    m = matched_events(log, reports).withColumn("day", F.to_date("logged_at"))
+    m = matched_events(log, reports).withColumn("day", utc_date("logged_at"))
     pred = F.col("prediction") == 1
     truth = F.col("truth") == 1
     agg = m.groupBy("day").agg(
@@ -139,7 +140,7 @@ def roc_auc(log: DataFrame, reports: DataFrame) -> DataFrame:
 def overview_kpis(log: DataFrame) -> DataFrame:
     """Per UTC day: predictions served, flagged, success rate, and changes from the previous day."""
     events = unique_events(log).withColumn("flag", is_flagged(served_score()))
-    daily = events.groupBy(F.to_date("logged_at").alias("day")).agg(
+    daily = events.groupBy(utc_date("logged_at").alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if("flag").alias("frauds"),
     ).withColumn("success_rate", 1.0 - F.col("frauds") / F.col("transactions"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chainrisk.functions.units import utc_date
 from chainrisk.functions.text import mask_text, plain_value, python_value_literal
 from chainrisk.operators.validation import latest_per_key
 from chainrisk.schemas import TRANSACTION_COLUMNS
@@ -103,7 +104,7 @@ def secure_transactions(txs: DataFrame, salt: str = "") -> DataFrame:
         "value", "gas_price", "gas_used", "block_number", "timestamp", "nonce", "input",
         audit_hash_column(txs).alias("audit_hash"),
         encrypted_at().alias("encrypted_at"),
-        F.to_date(F.timestamp_seconds("timestamp")).alias("date"),
+        utc_date(F.timestamp_seconds("timestamp")).alias("date"),
     )
 
 

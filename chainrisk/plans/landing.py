@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainrisk.functions.units import utc_date, utc_wall_clock
 from chainrisk.operators import features as feat
 from chainrisk.operators.validation import current_transactions, split_valid, validate_blocks
 from chainrisk.schemas import ADDRESS_PROFILE, TRANSACTION_COLUMNS
@@ -67,7 +68,7 @@ def batch_of(period: str = "day") -> F.Column:
     """Landing batch id: the first day of the UTC day or week of ``landed_at``."""
     if period not in ("day", "week"):
         raise ValueError("period is 'day' or 'week'")
-    return F.date_format(F.date_trunc(period, "landed_at"), "yyyy-MM-dd")
+    return F.date_format(F.date_trunc(period, utc_wall_clock("landed_at")), "yyyy-MM-dd")
 
 
 def landing_batches(txs: DataFrame, period: str = "day") -> list[str]:
@@ -157,11 +158,11 @@ def upsert_address_profiles_job(spark: SparkSession, root: str, store_dir: str |
 
 def retention_report(txs: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """Per UTC landing date: rows and whether the date is expired (strictly before as_of - days)."""
-    by_date = txs.groupBy(F.to_date("landed_at").alias("landing_date")).agg(F.count(F.lit(1)).alias("rows"))
+    by_date = txs.groupBy(utc_date("landed_at").alias("landing_date")).agg(F.count(F.lit(1)).alias("rows"))
     if as_of is None:
-        cut = txs.agg(F.date_sub(F.to_date(F.max("landed_at")), days).alias("_cut"))
+        cut = txs.agg(F.date_sub(utc_date(F.max("landed_at")), days).alias("_cut"))
     else:
-        cut = txs.sparkSession.range(1).select(F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), days).alias("_cut"))
+        cut = txs.sparkSession.range(1).select(F.date_sub(utc_date(F.lit(as_of).cast("timestamp")), days).alias("_cut"))
     return by_date.crossJoin(F.broadcast(cut)).select(
         "landing_date", "rows", (F.col("landing_date") < F.col("_cut")).alias("expired"))
 
@@ -186,7 +187,7 @@ def apply_retention(txs: DataFrame, table_dir: str, as_of=None, days: int = 30)
     nothing more to remove. Only the small per-date report reaches the driver.
     """
     spark = txs.sparkSession
-    txs.withColumn("landing_date", F.to_date("landed_at")).write.mode("overwrite") \
+    txs.withColumn("landing_date", utc_date("landed_at")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("landing_date").parquet(table_dir)
     report = retention_report(txs, as_of, days).checkpoint(eager=True)
     expired = [r["landing_date"] for r in report.where("expired").select("landing_date").collect()]

@@ -31,3 +31,21 @@ def test_projection_prunes_columns(spark, sf001):
 def test_one_row_network_profile_is_broadcast(spark, sf001):
     plan = plan_text(features.engineer_features_job(spark, sf001))
     assert "BroadcastExchange" in plan
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark, sf001):
+    from chainrisk.plans import landing, monitoring
+
+    def run():
+        kpis = sorted((str(r["day"]), r["transactions"]) for r in monitoring.overview_kpis_job(spark, sf001).collect())
+        days = sorted((str(r["landing_date"]), r["rows"])
+                      for r in landing.retention_report(read_table(spark, sf001, "chain_txs")).collect())
+        return kpis, days
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from chainrisk.plans import features, lookups, monitoring, quality
+from chainrisk.plans import features, lookups, monitoring, quality, serving
 from tests.helpers import assert_same, duck_rows, duckdb_views, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "chainrisk" / "plans" / "sql"
@@ -38,6 +38,7 @@ JOBS = {
     "histogram": monitoring.histogram_job,
     "roc_auc": monitoring.roc_auc_job,
     "risk_tier": monitoring.risk_tier_job,
+    "score_with_stored_profiles": serving.score_with_stored_profiles_job,
     "heuristic_score": monitoring.heuristic_score_job,
     "classification_metrics": monitoring.classification_metrics_job,
     "daily_metrics": monitoring.daily_metrics_job,

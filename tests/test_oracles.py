@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from chainrisk.plans import features, lookups, monitoring, quality, serving
+from chainrisk.plans import features, landing, lookups, monitoring, quality, serving, streams
 from tests.helpers import assert_same, duck_rows, duckdb_views, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "chainrisk" / "plans" / "sql"
@@ -39,6 +39,13 @@ JOBS = {
     "roc_auc": monitoring.roc_auc_job,
     "risk_tier": monitoring.risk_tier_job,
     "score_with_stored_profiles": serving.score_with_stored_profiles_job,
+    "land_blocks": landing.land_blocks_job,
+    "merge_transactions": landing.merge_transactions_job,
+    "upsert_address_profiles": landing.upsert_address_profiles_job,
+    "stream_transactions": streams.stream_transactions_job,
+    "stream_fraud_alerts": streams.stream_fraud_alerts_job,
+    "audit_trail": monitoring.audit_trail_job,
+    "verify_integrity": lookups.verify_integrity_job,
     "heuristic_score": monitoring.heuristic_score_job,
     "classification_metrics": monitoring.classification_metrics_job,
     "daily_metrics": monitoring.daily_metrics_job,

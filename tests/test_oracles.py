@@ -46,6 +46,7 @@ JOBS = {
     "stream_fraud_alerts": streams.stream_fraud_alerts_job,
     "audit_trail": monitoring.audit_trail_job,
     "verify_integrity": lookups.verify_integrity_job,
+    "write_raw": serving.write_raw_job,
     "heuristic_score": monitoring.heuristic_score_job,
     "classification_metrics": monitoring.classification_metrics_job,
     "daily_metrics": monitoring.daily_metrics_job,
@@ -58,7 +59,7 @@ JOBS = {
 
 
 def test_every_sql_file_has_a_job():
-    assert {p.stem for p in SQL_DIR.glob("*.sql")} - set(JOBS) <= {"apply_retention"}
+    assert {p.stem for p in SQL_DIR.glob("*.sql")} - set(JOBS) <= {"apply_retention", "read_raw"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -123,3 +123,34 @@ def test_request_example(spark):
     cf = {r["request_id"]: r for r in context_free_features(normalize_requests(req)).collect()}
     assert cf[1]["risk_score"] == 0.15 and cf[1]["is_valid"]
     assert cf[2]["risk_score"] is None and "Missing required field: value" in cf[2]["errors"]
+
+
+def _py_scaled(v, power):
+    import math as m
+    if v is None or m.isnan(v) or m.isinf(v):
+        return None
+    d = Decimal(repr(v)).scaleb(power)
+    return int(d) if abs(int(d)) < 10**38 else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_normalization_matches_python_decimal(spark, data_root, scale):
+    from chainrisk.sources.tables import read_table
+    req = read_table(spark, f"{data_root}/{scale}", "score_requests")
+    raw = {r["request_id"]: r for r in req.collect()}
+    out = normalize_requests(req).collect()
+    assert len(out) == len(raw)
+    for r in out:
+        src = raw[r["request_id"]]
+        assert (int(r["value"]) if r["value"] is not None else None) == _py_scaled(src["value"], 18)
+        want_gp = _py_scaled(src["gas_price"], 9)
+        assert r["gas_price"] == (want_gp if want_gp is not None and abs(want_gp) < 2**63 else None)
+        assert r["nonce"] == (src["nonce"] if src["nonce"] is not None else 0)
+        assert r["input"] == (src["input_data"] if src["input_data"] else "0x")
+    scores = {r["request_id"]: r for r in context_free_features(normalize_requests(req)).collect()}
+    for rid, r in scores.items():
+        if not r["is_valid"]:
+            assert r["risk_score"] is None
+            continue
+        want = 15 + (10 if r["is_contract_interaction"] else 0) + (10 if r["transaction_amount"] > 100 else 0)
+        assert r["risk_score"] == want / 100

@@ -93,3 +93,27 @@ def test_encryption_round_trip_and_tamper(spark):
     assert bad[0]["decrypt_ok"] is False and bad[0]["address"] is None
     with pytest.raises(ValueError):
         privacy.encrypt_columns(df, b"")
+
+
+def test_audit_events_round_trip_without_clear_addresses(spark, data_root, scratch):
+    import json
+
+    from chainrisk.operators.scoring import normalize_requests
+    from chainrisk.plans.serving import prediction_audit
+    from chainrisk.sources.tables import read_table
+
+    req = read_table(spark, f"{data_root}/odd", "score_requests")
+    events = {r["request_id"]: r for r in prediction_audit(req, f"{scratch}/audit").collect()}
+    again = prediction_audit(req, f"{scratch}/audit").count()
+    norm = {r["request_id"]: r for r in normalize_requests(req).collect()}
+    assert len(events) == len(norm) == again
+    for rid, ev in events.items():
+        doc, src = json.loads(ev["input_json"]), norm[rid]
+        assert doc["from_address"] == (hashlib.sha256(src["from_address"].encode()).hexdigest()
+                                       if src["from_address"] is not None else None)
+        assert doc["value"] == (int(src["value"]) if src["value"] is not None else None)
+        assert doc["nonce"] == src["nonce"] and doc["input"] == src["input"] and "gas_price" in doc
+        for clear in (src["from_address"], src["to_address"]):
+            if clear:
+                assert clear not in ev["input_json"]
+        assert ev["model_version"] == "rules"

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from chainrisk.plans import features, landing, lookups, monitoring, quality, serving, streams
+from chainrisk.plans import batch, features, landing, lookups, monitoring, quality, serving, streams
 from tests.helpers import assert_same, duck_rows, duckdb_views, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "chainrisk" / "plans" / "sql"
@@ -49,6 +49,8 @@ JOBS = {
     "write_raw": serving.write_raw_job,
     "validation_report": quality.validation_report_job,
     "table_quality": quality.table_quality_job,
+    "stream_refresh": streams.stream_refresh_job,
+    "run_feature_batch": batch.run_feature_batch_job,
     "stream_validation_report": streams.stream_validation_report_job,
     "heuristic_score": monitoring.heuristic_score_job,
     "classification_metrics": monitoring.classification_metrics_job,

@@ -24,6 +24,7 @@ from chainrisk.plans import landing
 from chainrisk.plans.lookups import recent_transactions
 from chainrisk.schemas import TRANSACTION_COLUMNS
 from chainrisk.sources import store
+from chainrisk.sources.blocks import flatten_blocks
 from chainrisk.sources.tables import read_table
 from chainrisk.streaming import jobs
 from tests.helpers import assert_same, spark_rows
@@ -121,3 +122,18 @@ def test_upsert_profiles_equal_rebuild(spark, sf0001, scratch):
     assert_same(spark_rows(got)[1], spark_rows(want.select(*got.columns))[1])
     resumed = landing.upsert_address_profiles(txs, scratch, period="week")
     assert_same(spark_rows(resumed)[1], spark_rows(want.select(*got.columns))[1])
+
+
+def test_land_blocks_quarantines_and_reruns_idempotently(spark, data_root, scratch):
+    blocks = read_table(spark, os.path.join(data_root, "odd"), "chain_blocks")
+    first = landing.land_blocks(blocks, scratch).count()
+    flat_invalid = with_transaction_errors(flatten_blocks(blocks)).where("NOT is_valid")
+    assert flat_invalid.count() > 0
+    quarantined = store.read_keyed_rows(spark, f"{scratch}/quarantine")
+    n_quarantined = quarantined.count()
+    assert n_quarantined == flat_invalid.dropDuplicates().count()
+    assert quarantined.where("size(errors) = 0").count() == 0
+    stored = store.read_keyed_rows(spark, f"{scratch}/transactions").count()
+    assert landing.land_blocks(blocks, scratch).count() == first
+    assert store.read_keyed_rows(spark, f"{scratch}/transactions").count() == stored == first
+    assert store.read_keyed_rows(spark, f"{scratch}/quarantine").count() == n_quarantined

@@ -78,7 +78,7 @@ def address_pairs(txs: DataFrame) -> DataFrame:
     )
 
 
-def sender_profiles(txs: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def sender_profiles(txs: DataFrame | None, pairs: DataFrame | None = None) -> DataFrame:
     """Sending-side statistics per sender address (rows with a null sender get none)."""
     pairs = address_pairs(txs) if pairs is None else pairs
     sent = (
@@ -107,7 +107,7 @@ def sender_profiles(txs: DataFrame, pairs: DataFrame | None = None) -> DataFrame
     )
 
 
-def receiver_profiles(txs: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def receiver_profiles(txs: DataFrame | None, pairs: DataFrame | None = None) -> DataFrame:
     """Receiving-side statistics per receiver address: total received and distinct senders."""
     pairs = address_pairs(txs) if pairs is None else pairs
     recv = (
@@ -128,9 +128,13 @@ def address_profiles(txs: DataFrame) -> DataFrame:
     A receive-only address has 0 in every sent-side column, a send-only address 0 on the
     received side, and a self-transfer counts in both roles.
     """
-    pairs = address_pairs(txs)
-    sent = sender_profiles(txs, pairs)
-    recv = receiver_profiles(txs, pairs)
+    return profiles_from_pairs(address_pairs(txs))
+
+
+def profiles_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Address profiles from a (sender, receiver) pair table, as built by ``address_pairs``."""
+    sent = sender_profiles(None, pairs)
+    recv = receiver_profiles(None, pairs)
     j = sent.join(recv, "address", "full_outer")
     z = F.lit(0.0)
     return j.select(

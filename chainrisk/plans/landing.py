@@ -103,37 +103,39 @@ def merge_transactions_job(spark: SparkSession, root: str, store_dir: str | None
     return merge_transactions(read_table(spark, root, "chain_txs"), store_dir or new_run_dir(spark, "merge"), period)
 
 
-def _touching(rows: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Rows sending from or receiving at one of ``addresses`` (each row once)."""
-    a = addresses.select(F.col("address"))
-    sent = rows.join(a, rows["from_address"] == a["address"], "left_semi")
-    received = rows.join(a, rows["to_address"] == a["address"], "left_semi")
-    return sent.unionByName(received).dropDuplicates(["hash"])
+PAIR_KEYS = ["from_address", "to_address"]
 
 
 def apply_profile_batch(batch: DataFrame, store_dir: str) -> None:
-    """Applies one landing batch to the stored profiles.
+    """Applies one landing batch to the stored pair table and address profiles.
 
-    Valid landings are merged into a store of valid current transactions. The addresses whose
-    profile can change are those of the new rows and of the rows they replace; only their
-    profiles are recomputed, from the stored rows that touch them, and written back.
+    Valid landings are merged into a store of valid current transactions. The (sender,
+    receiver) pairs of the new rows and of the rows they replace are re-aggregated from the
+    stored rows of those pairs only, and the profiles of the addresses in those pairs are
+    rebuilt from their pair rows. A hot address therefore costs its touched pairs and its pair
+    count per batch, never a pass over its whole history.
     """
     spark = batch.sparkSession
-    tx_path, profile_path = f"{store_dir}/valid_transactions", f"{store_dir}/profiles"
+    tx_path = f"{store_dir}/valid_transactions"
+    pair_path, profile_path = f"{store_dir}/pairs", f"{store_dir}/profiles"
     valid, _ = split_valid(batch)
     new = current_transactions(valid).checkpoint(eager=True)
     stored = store.read_keyed_rows(spark, tx_path)
-    parts = [new]
+    touched = new.select(*PAIR_KEYS)
     if stored is not None:
-        parts.append(stored.join(new.select("hash"), "hash", "left_semi"))
-    affected = None
-    for p in parts:
-        a = p.select(F.col("from_address").alias("address")).unionByName(p.select(F.col("to_address").alias("address")))
-        affected = a if affected is None else affected.unionByName(a)
-    affected = affected.where(F.col("address").isNotNull()).distinct().checkpoint(eager=True)
+        touched = touched.unionByName(stored.join(new.select("hash"), "hash", "left_semi").select(*PAIR_KEYS))
+    touched = touched.distinct().checkpoint(eager=True)
     store.upsert(new, tx_path, ["hash"], ["landed_at"])
     current = store.read_keyed_rows(spark, tx_path)
-    profiles = feat.address_profiles(_touching(current, affected)).join(affected, "address", "left_semi")
+    pairs = feat.address_pairs(current.join(touched, PAIR_KEYS, "left_semi"))
+    store.replace_keys(pairs, pair_path, PAIR_KEYS, touched)
+    affected = touched.select(F.col("from_address").alias("address")).unionByName(
+        touched.select(F.col("to_address").alias("address"))).where(F.col("address").isNotNull()).distinct()
+    all_pairs = store.read_keyed_rows(spark, pair_path)
+    a = affected.select(F.col("address").alias("_a"))
+    related = all_pairs.join(a, all_pairs["from_address"] == a["_a"], "left_semi").unionByName(
+        all_pairs.join(a, all_pairs["to_address"] == a["_a"], "left_semi")).dropDuplicates(PAIR_KEYS)
+    profiles = feat.profiles_from_pairs(related).join(affected, "address", "left_semi")
     store.replace_keys(profiles.select(*PROFILE_COLUMNS), profile_path, ["address"], affected)
 
 

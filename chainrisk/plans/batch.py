@@ -3,13 +3,14 @@
 The window's valid current transactions and their features are each materialized once with
 ``checkpoint()`` (reliable storage, so a lost executor does not lose them) and reused by every
 later step. Split files are written to a staging folder and published with one rename, so a
-failed run leaves no partial splits; a lock file refuses a second concurrent run.
+failed run leaves no partial splits; a leased lock file refuses a second concurrent run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,37 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def acquire_lock(spark: SparkSession, path: str) -> None:
-    p, fs = _fs_path(spark, path)
-    if not fs.createNewFile(p):
-        raise RunRefused(f"another run holds {path}")
+LEASE_SECONDS = 6 * 3600
+
+
+def acquire_lock(spark: SparkSession, lock_dir: str, lease_seconds: int = LEASE_SECONDS) -> str:
+    """Takes a leased lock in ``lock_dir`` and returns its path; refuses while another lease lives.
+
+    Each run writes its own lock file named by its start time. A lock older than the lease (a
+    run that died) is ignored rather than removed, so a crashed run never blocks later ones and
+    no run removes files it did not make. When two runs start together, the later name backs off.
+    """
+    d, fs = _fs_path(spark, lock_dir)
+    fs.mkdirs(d)
+    now_ms = int(time.time() * 1000)
+
+    def live() -> list[str]:
+        return [st.getPath().getName() for st in fs.listStatus(d)
+                if now_ms - st.getModificationTime() < lease_seconds * 1000]
+
+    if live():
+        raise RunRefused(f"another run holds a lock in {lock_dir}")
+    name = f"{now_ms:015d}-{uuid.uuid4().hex[:8]}"
+    mine, _ = _fs_path(spark, f"{lock_dir}/{name}")
+    fs.createNewFile(mine)
+    if any(other < name for other in live() if other != name):
+        fs.delete(mine, False)
+        raise RunRefused(f"another run took the lock in {lock_dir} first")
+    return f"{lock_dir}/{name}"
 
 
 def release_lock(spark: SparkSession, path: str) -> None:
+    """Removes this run's own lock file."""
     p, fs = _fs_path(spark, path)
     fs.delete(p, False)
 
@@ -111,8 +136,7 @@ def scheduled_run(spark: SparkSession, root: str, head: int | None = None, hours
     """One locked run over ``root``; a failure reports status 'error' and publishes nothing."""
     base = storage_dir(spark)
     out_dir = out_dir or f"{base}/feature_runs/run-{uuid.uuid4().hex[:12]}"
-    lock = f"{base}/feature_runs/_lock"
-    acquire_lock(spark, lock)
+    lock = acquire_lock(spark, f"{base}/feature_runs/_locks")
     try:
         return run_feature_batch(read_table(spark, root, "chain_txs"), out_dir, f"{base}/runs", head, hours)
     except RunRefused:

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,45 +45,51 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-LEASE_SECONDS = 6 * 3600
+LEASE_SECONDS = 15 * 60
 
 
-def acquire_lock(spark: SparkSession, lock_dir: str, lease_seconds: int = LEASE_SECONDS) -> str:
-    """Takes a leased lock in ``lock_dir`` and returns its path; refuses while another lease lives.
+class Lock:
+    """A lock file that one run at a time can create, renewed by its run until it is released.
 
-    Each run writes its own lock file named by its start time. A lock older than the lease (a
-    run that died) is ignored rather than removed, so a crashed run never blocks later ones and
-    no run removes files it did not make. When two runs start together, the later name backs off.
+    A lock that was not renewed for ``lease_seconds`` belongs to a run that died. The next run then
+    creates the lock file of the following generation; so no run removes a file that it did not make.
     """
-    d, fs = _fs_path(spark, lock_dir)
-    fs.mkdirs(d)
-    now_ms = int(time.time() * 1000)
 
-    def live() -> list[str]:
-        return [st.getPath().getName() for st in fs.listStatus(d)
-                if now_ms - st.getModificationTime() < lease_seconds * 1000]
-
-    if live():
-        raise RunRefused(f"another run holds a lock in {lock_dir}")
-    name = f"{now_ms:015d}-{uuid.uuid4().hex[:8]}"
-    mine, _ = _fs_path(spark, f"{lock_dir}/{name}")
-    fs.createNewFile(mine)
-    if any(other < name for other in live() if other != name):
-        fs.delete(mine, False)
-        raise RunRefused(f"another run took the lock in {lock_dir} first")
-    return f"{lock_dir}/{name}"
-
-
-def release_lock(spark: SparkSession, path: str) -> None:
-    """Removes this run's own lock file."""
-    p, fs = _fs_path(spark, path)
-    fs.delete(p, False)
+    def __init__(self, spark: SparkSession, folder: str, lease_seconds: int = LEASE_SECONDS):
+        self.folder, self.fs = _fs_path(spark, folder)
+        self.fs.mkdirs(self.folder)
+        self.new_path = lambda name: _fs_path(spark, f"{folder}/{name}")[0]
+        generations = {int(f.getPath().getName()): f for f in self.fs.listStatus(self.folder)
+                       if f.getPath().getName().isdigit()}
+        newest = max(generations, default=-1)
+        if newest >= 0 and time.time() * 1000 - generations[newest].getModificationTime() < lease_seconds * 1000:
+            raise RunRefused(f"another run holds the lock in {folder}")
+        self.path = self.new_path(f"{newest + 1:012d}")
+        try:
+            self.fs.create(self.path, False).close()  # fails if another run was first
+        except Py4JJavaError as error:
+            raise RunRefused(f"another run took the lock in {folder} first") from error
+        self.released = threading.Event()
+        self.renewal = threading.Thread(target=self._renew, args=(lease_seconds / 3,), daemon=True)
+        self.renewal.start()
+
+    def _renew(self, seconds: float) -> None:
+        while not self.released.wait(seconds):
+            self.fs.setTimes(self.path, int(time.time() * 1000), -1)
+
+    def release(self) -> None:
+        """Ends the renewal and removes this run's own lock file."""
+        self.released.set()
+        self.renewal.join()
+        self.fs.delete(self.path, False)
 
 
 def publish(spark: SparkSession, staging: str, final: str) -> None:
+    """Moves a finished folder to its final place, which must be new."""
+    _fs_path(spark, final)[1].mkdirs(_fs_path(spark, final)[0].getParent())
     src, fs = _fs_path(spark, staging)
     dst, _ = _fs_path(spark, final)
-    if not fs.rename(src, dst):
+    if fs.exists(dst) or not fs.rename(src, dst):
         raise RuntimeError(f"could not publish {staging} to {final}")
 
 
@@ -98,11 +106,11 @@ def run_feature_batch(txs: DataFrame, out_dir: str, runs_path: str, head: int |
     current = valid_current_transactions(recent_transactions(txs, head, hours)).checkpoint(eager=True)
     n = current.count()
     if n == 0:
-        files.append_run(spark, {"run_at": run_at, "total_transactions": 0, "feature_count": len(FEATURE_COLUMNS),
-                                 "unique_addresses": 0, "network_profile": {}, "train_rows": 0, "test_rows": 0,
-                                 "processed_columns": len(FEATURE_COLUMNS) - len(cleaning.FEATURE_IDENTIFIERS)},
-                         runs_path)
-        return _empty_run(spark, "no_data"), {}
+        record = {"run_at": run_at, "total_transactions": 0, "feature_count": len(FEATURE_COLUMNS),
+                  "unique_addresses": 0, "network_profile": {}, "train_rows": 0, "test_rows": 0,
+                  "processed_columns": len(FEATURE_COLUMNS) - len(cleaning.FEATURE_IDENTIFIERS)}
+        files.append_run(spark, record, runs_path)
+        return _empty_run(spark, "no_data"), record
     files.write_raw(secure_transactions(current), f"{out_dir}/raw")
     features = feat.engineer_features(current, keep=materialize).checkpoint(eager=True)
     addresses = current.select(F.col("from_address").alias("a")).unionByName(
@@ -118,7 +126,7 @@ def run_feature_batch(txs: DataFrame, out_dir: str, runs_path: str, head: int |
                         check_quality=False)
     counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     numeric_summary(processed.drop("split")).write.mode("overwrite").parquet(f"{staging}/summary")
-    publish(spark, staging, f"{out_dir}/splits")
+    publish(spark, staging, f"{out_dir}/splits/{run_at:%Y%m%dT%H%M%S%f}")
     record = {
         "run_at": run_at, "total_transactions": n, "feature_count": len(FEATURE_COLUMNS),
         "unique_addresses": addresses,
@@ -136,7 +144,7 @@ def scheduled_run(spark: SparkSession, root: str, head: int | None = None, hours
     """One locked run over ``root``; a failure reports status 'error' and publishes nothing."""
     base = storage_dir(spark)
     out_dir = out_dir or f"{base}/feature_runs/run-{uuid.uuid4().hex[:12]}"
-    lock = acquire_lock(spark, f"{base}/feature_runs/_locks")
+    lock = Lock(spark, f"{base}/feature_runs/_locks")
     try:
         return run_feature_batch(read_table(spark, root, "chain_txs"), out_dir, f"{base}/runs", head, hours)
     except RunRefused:
@@ -145,7 +153,7 @@ def scheduled_run(spark: SparkSession, root: str, head: int | None = None, hours
         log.exception("feature batch failed")
         return _empty_run(spark, "error"), {}
     finally:
-        release_lock(spark, lock)
+        lock.release()
 
 
 def run_feature_batch_job(spark: SparkSession, root: str) -> DataFrame:

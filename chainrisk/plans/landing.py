@@ -1,24 +1,24 @@
 """Landing jobs: blocks into the transaction store, batch merges, incremental profiles, retention.
 
-Every job here is idempotent per batch: state lives in keyed Parquet tables (see
-``chainrisk.sources.store``) plus a batch log, so a rerun or a resumed run converges on the
-same tables. Batches are processed in landing order by a driver loop that only holds batch
-ids; the rows of each batch are processed by Spark.
+State lives in tables with one folder per batch (see ``chainrisk.sources.store``) and a log of the
+batches applied. A batch is named by its period and content, so rows that land late in a period
+make it a new batch, and applying a batch again changes nothing. The driver loops over
+batch names only; Spark processes the rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainrisk.functions.units import utc_date, utc_wall_clock
 from chainrisk.operators import features as feat
-from chainrisk.operators.validation import current_transactions, split_valid, validate_blocks
+from chainrisk.operators.validation import current_transactions, latest_per_key, split_valid, validate_blocks
 from chainrisk.schemas import ADDRESS_PROFILE, TRANSACTION_COLUMNS
-from chainrisk.session import new_run_dir
+from chainrisk.session import checkpoint_dir, new_run_dir
 from chainrisk.sources import store
 from chainrisk.sources.blocks import block_range, flatten_blocks
 from chainrisk.sources.tables import read_table
@@ -33,10 +33,9 @@ def record_id(df: DataFrame) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
 
 
-def quarantine(rejected: DataFrame, path: str) -> None:
-    """Stores rejected rows with their errors, keyed by content so reruns add nothing."""
-    rows = rejected.withColumn("record_id", record_id(rejected.drop("errors")))
-    store.upsert(rows, path, ["record_id"], ["landed_at"])
+def quarantine(rejected: DataFrame, path: str, batch: int | str) -> None:
+    """Stores rejected rows with their errors; ``record_id`` tells copies of a row apart from others."""
+    store.put(rejected.withColumn("record_id", record_id(rejected.drop("errors"))).dropDuplicates(["record_id"]), path, batch)
 
 
 def land_blocks(blocks: DataFrame, store_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
@@ -45,17 +44,17 @@ def land_blocks(blocks: DataFrame, store_dir: str, start: int | None = None, end
     Invalid blocks are counted and kept. Per hash the transaction from the latest block
     landing wins. Returns exactly the rows merged into ``<store_dir>/transactions``.
     """
-    spark = blocks.sparkSession
     in_range = block_range(blocks, start, end)
+    batch = store.content_id(in_range.select("number", "hash", "landed_at"))
     invalid_blocks = validate_blocks(in_range).where(~F.col("is_valid")).count()
     if invalid_blocks:
         log.warning("%d landed block rows fail the block rules; their transactions are kept", invalid_blocks)
     valid, rejected = split_valid(flatten_blocks(in_range))
-    quarantine(rejected, f"{store_dir}/quarantine")
-    current = current_transactions(valid)
-    store.upsert(current, f"{store_dir}/transactions", ["hash"], ["landed_at"])
-    store.record_batch(spark, f"{store_dir}/transactions_log", f"blocks:{start}:{end}", 0)
-    return current.select(*TRANSACTION_COLUMNS)
+    quarantine(rejected, f"{store_dir}/quarantine", batch)
+    path = f"{store_dir}/transactions"
+    store.put(current_transactions(valid), path, batch)
+    stored = store.read(blocks.sparkSession, path)
+    return stored.where(F.col(store.BATCH) == store.batch_name(batch)).select(*TRANSACTION_COLUMNS)
 
 
 def land_blocks_job(spark: SparkSession, root: str, start: int | None = None, end: int | None = None,
@@ -64,38 +63,48 @@ def land_blocks_job(spark: SparkSession, root: str, start: int | None = None, en
                        start, end)
 
 
-def batch_of(period: str = "day") -> F.Column:
-    """Landing batch id: the first day of the UTC day or week of ``landed_at``."""
+def landing_batches(txs: DataFrame, period: str = "day") -> list[tuple[str, int, int]]:
+    """Batches in landing order: name, first second (UTC) and first second after it.
+
+    A batch is a day or week of landings, named by its start and a checksum of its rows.
+    """
     if period not in ("day", "week"):
         raise ValueError("period is 'day' or 'week'")
-    return F.date_format(F.date_trunc(period, utc_wall_clock("landed_at")), "yyyy-MM-dd")
+    start = F.date_trunc(period, utc_wall_clock("landed_at")).cast("date")
+    row = F.xxhash64(*txs.columns).cast("decimal(38,0)")
+    found = txs.groupBy(start.alias("start")).agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("sum")).orderBy("start")
+    seconds = 86_400 * (7 if period == "week" else 1)
+    out = []
+    for r in found.collect():
+        first = (r["start"] - dt.date(1970, 1, 1)).days * 86_400
+        out.append((f"{r['start']}:{r['n']}:{r['sum']}", first, first + seconds))
+    return out
 
 
-def landing_batches(txs: DataFrame, period: str = "day") -> list[str]:
-    """Batch ids in landing order (one small row per batch reaches the driver)."""
-    ids = txs.select(batch_of(period).alias("b")).distinct().orderBy("b").collect()
-    return [r["b"] for r in ids]
+def batch_rows(txs: DataFrame, batch: tuple[str, int, int]) -> DataFrame:
+    """The landings of one batch; a range of ``landed_at`` that the scan can prune by."""
+    first, end = (F.timestamp_seconds(F.lit(x)) for x in batch[1:])
+    return txs.where((F.col("landed_at") >= first) & (F.col("landed_at") < end))
 
 
-def batch_rows(txs: DataFrame, batch_id: str, period: str = "day") -> DataFrame:
-    return txs.where(batch_of(period) == F.lit(batch_id))
+def new_batches(txs: DataFrame, log_path: str, period: str) -> list[tuple[int, tuple[str, int, int]]]:
+    """Batches not yet applied, each with its number; a stopped batch gets the same number again."""
+    done = store.applied_batches(txs.sparkSession, log_path)
+    return list(enumerate((b for b in landing_batches(txs, period) if b[0] not in done), len(done)))
 
 
 def merge_transactions(txs: DataFrame, store_dir: str, period: str = "day") -> DataFrame:
-    """Upserts landing batches in order into a table keyed by hash; the latest landing wins.
+    """Adds landing batches to a table from which the latest landing of each hash is read.
 
-    Every row is kept, valid or not; hashes compare exactly as stored. Batches already in the
-    batch log are skipped, and re-applying one changes nothing.
+    Every row is kept, valid or not; hashes compare exactly as stored. Rows that land after their
+    day or week was first merged are merged by the next run.
     """
-    spark = txs.sparkSession
     path, log_path = f"{store_dir}/transactions", f"{store_dir}/transactions_log"
-    done = store.applied_batches(spark, log_path)
-    for b in landing_batches(txs, period):
-        if b in done:
-            continue
-        store.upsert(batch_rows(txs, b, period), path, ["hash"], ["landed_at"])
-        store.record_batch(spark, log_path, b, 0)
-    return store.read_keyed_rows(spark, path).select(*txs.columns)
+    for number, batch in new_batches(txs, log_path, period):
+        store.put(latest_per_key(batch_rows(txs, batch), "hash", ["landed_at"]), path, number)
+        store.record_batch(txs.sparkSession, log_path, number, batch[0])
+    merged = store.read_latest(txs.sparkSession, path, ["hash"], ["landed_at"])
+    return txs.limit(0) if merged is None else merged.select(*txs.columns)
 
 
 def merge_transactions_job(spark: SparkSession, root: str, store_dir: str | None = None,
@@ -106,50 +115,57 @@ def merge_transactions_job(spark: SparkSession, root: str, store_dir: str | None
 PAIR_KEYS = ["from_address", "to_address"]
 
 
-def apply_profile_batch(batch: DataFrame, store_dir: str) -> None:
+def apply_profile_batch(rows: DataFrame, store_dir: str, number: int) -> None:
     """Applies one landing batch to the stored pair table and address profiles.
 
-    Valid landings are merged into a store of valid current transactions. The (sender,
-    receiver) pairs of the new rows and of the rows they replace are re-aggregated from the
-    stored rows of those pairs only, and the profiles of the addresses in those pairs are
-    rebuilt from their pair rows. A hot address therefore costs its touched pairs and its pair
-    count per batch, never a pass over its whole history.
+    Valid landings are stored first. The (sender, receiver) pairs of the new rows, and of all stored
+    rows that share a hash with them, are aggregated again, and then the profiles of the
+    addresses in those pairs. All of this is read from stored rows, so a batch that was stopped
+    anywhere gives the same tables when it is applied again. Pairs and profiles that no longer
+    have a transaction are stored as removed.
     """
-    spark = batch.sparkSession
-    tx_path = f"{store_dir}/valid_transactions"
-    pair_path, profile_path = f"{store_dir}/pairs", f"{store_dir}/profiles"
-    valid, _ = split_valid(batch)
-    new = current_transactions(valid).checkpoint(eager=True)
-    stored = store.read_keyed_rows(spark, tx_path)
-    touched = new.select(*PAIR_KEYS)
-    if stored is not None:
-        touched = touched.unionByName(stored.join(new.select("hash"), "hash", "left_semi").select(*PAIR_KEYS))
-    touched = touched.distinct().checkpoint(eager=True)
-    store.upsert(new, tx_path, ["hash"], ["landed_at"])
-    current = store.read_keyed_rows(spark, tx_path)
-    pairs = feat.address_pairs(current.join(touched, PAIR_KEYS, "left_semi"))
-    store.replace_keys(pairs, pair_path, PAIR_KEYS, touched)
-    affected = touched.select(F.col("from_address").alias("address")).unionByName(
-        touched.select(F.col("to_address").alias("address"))).where(F.col("address").isNotNull()).distinct()
-    all_pairs = store.read_keyed_rows(spark, pair_path)
-    a = affected.select(F.col("address").alias("_a"))
-    related = all_pairs.join(a, all_pairs["from_address"] == a["_a"], "left_semi").unionByName(
-        all_pairs.join(a, all_pairs["to_address"] == a["_a"], "left_semi")).dropDuplicates(PAIR_KEYS)
+    spark = rows.sparkSession
+    tx_path, pair_path, profile_path = (f"{store_dir}/{name}" for name in ("valid_transactions", "pairs", "profiles"))
+    valid, _ = split_valid(rows)
+    store.put(current_transactions(valid), tx_path, number)
+    landed = store.read(spark, tx_path)
+    new = landed.where(F.col(store.BATCH) == store.batch_name(number)).select("hash")
+    touched = landed.join(new, "hash", "left_semi").select(*PAIR_KEYS).distinct().checkpoint(eager=True)
+    current = store.read_latest(spark, tx_path, ["hash"], ["landed_at"])
+    same_pair = [F.col(f"p.{k}").eqNullSafe(F.col(f"t.{k}")) for k in PAIR_KEYS]
+    pairs = feat.address_pairs(current.alias("p").join(touched.alias("t"), same_pair, "left_semi"))
+    store_current(pairs, touched, PAIR_KEYS, pair_path, number)
+    affected = touched.select(F.explode(F.array(*PAIR_KEYS)).alias("address")).where("address IS NOT NULL").distinct()
+    stored = read_current(spark, pair_path, PAIR_KEYS)
+    related = stored.join(affected, stored["from_address"] == affected["address"], "left_semi").unionByName(
+        stored.join(affected, stored["to_address"] == affected["address"], "left_semi")).dropDuplicates(PAIR_KEYS)
     profiles = feat.profiles_from_pairs(related).join(affected, "address", "left_semi")
-    store.replace_keys(profiles.select(*PROFILE_COLUMNS), profile_path, ["address"], affected)
+    store_current(profiles.select(*PROFILE_COLUMNS), affected, ["address"], profile_path, number)
+
+
+def store_current(rows: DataFrame, keys_touched: DataFrame, keys: list[str], path: str, number: int) -> None:
+    """Stores ``rows`` as the new state of all touched keys; those without a row count as removed."""
+    same = [F.col(f"k.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    state = keys_touched.alias("k").join(rows.withColumn("_present", F.lit(True)).alias("r"), same, "left")
+    rest = [F.col(f"r.{c}") for c in rows.columns if c not in keys]
+    store.put(state.select(*[F.col(f"k.{k}") for k in keys], *rest, F.col("r._present")), path, number)
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    return store.read_latest(spark, path, keys).where("_present").drop("_present")
 
 
 def upsert_address_profiles(txs: DataFrame, store_dir: str, period: str = "day") -> DataFrame:
     """Keeps stored address profiles current batch by batch; resumes after the last applied batch."""
     spark = txs.sparkSession
+    checkpoint_dir(spark)
     log_path = f"{store_dir}/profiles_log"
-    done = store.applied_batches(spark, log_path)
-    for b in landing_batches(txs, period):
-        if b in done:
-            continue
-        apply_profile_batch(batch_rows(txs, b, period), store_dir)
-        store.record_batch(spark, log_path, b, 0)
-    return store.read_keyed_rows(spark, f"{store_dir}/profiles").select(*PROFILE_COLUMNS)
+    for number, batch in new_batches(txs, log_path, period):
+        apply_profile_batch(batch_rows(txs, batch), store_dir, number)
+        store.record_batch(spark, log_path, number, batch[0])
+    if not store.exists(spark, f"{store_dir}/profiles"):
+        return spark.createDataFrame([], ADDRESS_PROFILE)
+    return read_current(spark, f"{store_dir}/profiles", ["address"]).select(*PROFILE_COLUMNS)
 
 
 def upsert_address_profiles_job(spark: SparkSession, root: str, store_dir: str | None = None,
@@ -169,33 +185,31 @@ def retention_report(txs: DataFrame, as_of=None, days: int = 30) -> DataFrame:
         "landing_date", "rows", (F.col("landing_date") < F.col("_cut")).alias("expired"))
 
 
-def expire_partitions(spark: SparkSession, table_dir: str, dates: Sequence) -> int:
-    """Removes the ``landing_date=`` partition folders of the given dates from a table this job wrote."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    for d in dates:
-        p = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/landing_date={d.isoformat()}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p) and fs.delete(p, True):
-            removed += 1
-    return removed
+def store_by_landing_date(txs: DataFrame, table_dir: str) -> None:
+    """Adds landed rows to a table with one folder per landing date."""
+    txs.withColumn("landing_date", utc_date("landed_at")).repartition("landing_date") \
+        .write.mode("append").partitionBy("landing_date").parquet(table_dir)
 
 
-def apply_retention(txs: DataFrame, table_dir: str, as_of=None, days: int = 30) -> DataFrame:
-    """Stores landed rows partitioned by landing date, then drops the expired dates.
+def apply_retention(spark: SparkSession, table_dir: str, as_of=None, days: int = 30) -> tuple[DataFrame, DataFrame]:
+    """The report and the kept rows of a table stored by landing date, as of ``as_of`` (default: the last landing).
 
-    Kept dates are written once and never touched again; a rerun with the same ``as_of`` finds
-    nothing more to remove. Only the small per-date report reaches the driver.
+    No stored file is changed: the kept rows are a filter on the partition column, and applying it
+    again drops nothing more. Only the job that wrote a table removes its folders.
     """
-    spark = txs.sparkSession
-    txs.withColumn("landing_date", utc_date("landed_at")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("landing_date").parquet(table_dir)
-    report = retention_report(txs, as_of, days).checkpoint(eager=True)
-    expired = [r["landing_date"] for r in report.where("expired").select("landing_date").collect()]
-    expire_partitions(spark, table_dir, expired)
-    return report
+    stored = spark.read.parquet(table_dir)
+    report = retention_report(stored, as_of, days)
+    expired = report.where("expired").select("landing_date")
+    return report, stored.join(F.broadcast(expired), "landing_date", "left_anti")
 
 
 def apply_retention_job(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
-    return apply_retention(read_table(spark, root, "chain_txs"), new_run_dir(spark, "retention"), as_of, days)
+    """Stores the landed rows by date, removes the expired dates from that table and reports them."""
+    checkpoint_dir(spark)
+    table_dir = new_run_dir(spark, "retention")
+    store_by_landing_date(read_table(spark, root, "chain_txs"), table_dir)
+    report = apply_retention(spark, table_dir, as_of, days)[0].checkpoint(eager=True)
+    for r in report.where("expired").select("landing_date").collect():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/landing_date={r['landing_date']}")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return report

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainrisk.operators import cleaning, joins, privacy
-from chainrisk.plans.features import engineer_features_job, valid_transactions
+from chainrisk.plans.features import valid_transactions
 from chainrisk.sources.tables import read_table
 
 # Scoring-request columns that are imputed.
@@ -56,14 +56,17 @@ def approx_impute_median_job(spark: SparkSession, root: str) -> DataFrame:
     return impute_median_job(spark, root, approximate=True)
 
 
+def _feature_hashes(spark: SparkSession, root: str) -> DataFrame:
+    """The hashes of all feature rows: those of the valid current transactions."""
+    return valid_transactions(spark, root).select(F.col("hash").alias("transaction_hash"))
+
+
 def train_test_split_job(spark: SparkSession, root: str) -> DataFrame:
-    f = engineer_features_job(spark, root).select("transaction_hash")
-    return cleaning.train_test_split(f)
+    return cleaning.train_test_split(_feature_hashes(spark, root))
 
 
 def fast_train_test_split_job(spark: SparkSession, root: str) -> DataFrame:
-    f = engineer_features_job(spark, root).select("transaction_hash")
-    return cleaning.fast_train_test_split(f)
+    return cleaning.fast_train_test_split(_feature_hashes(spark, root))
 
 
 def recent_transactions(txs: DataFrame, head: int | None = None, hours: int = 24,

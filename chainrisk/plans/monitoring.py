@@ -18,6 +18,13 @@ def scored_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     return scoring.scored_transactions(f)
 
 
+def _row_values(spark: SparkSession, root: str) -> DataFrame:
+    """The scored columns that a transaction has by itself, without any profile."""
+    return feat.basic_features(valid_transactions(spark, root)).select(
+        F.timestamp_seconds(F.col("block_time").cast("long")).alias("timestamp"), "transaction_hash",
+        F.col("transaction_amount").alias("value_eth"), "gas_price")
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "prediction_log")
 
@@ -43,7 +50,7 @@ def overview_kpis_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_series_job(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.value_series(scored_transactions_job(spark, root))
+    return monitoring.value_series(_row_values(spark, root))
 
 
 def fraud_alerts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +70,7 @@ def scoring_throughput_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def histogram_job(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
-    scored = scored_transactions_job(spark, root)
+    scored = materialize(_row_values(spark, root), "row_values")
     return monitoring.histogram(scored, {"gas_price": F.col("gas_price"), "value_eth": F.col("value_eth")}, bins)
 
 

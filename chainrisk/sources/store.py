@@ -1,11 +1,8 @@
-"""Keyed Parquet tables that take batch upserts.
-
-A keyed table is Parquet partitioned by a hash bucket of its key. An upsert reads only the
-buckets the batch touches (partition pruning through a semi-join on the bucket column),
-reduces old and new rows to one row per key, cuts the lineage with ``checkpoint()`` into the
-session's checkpoint folder, and rewrites just those buckets with dynamic partition overwrite.
-Re-applying a batch therefore changes nothing, and a batch log records which batches were
-applied so that a stopped job resumes after the last one.
+"""Tables that grow by batches, stored as Parquet with one folder per batch.
+
+A batch writes its own folder and no other, so a small batch costs a small write, and replaying one
+replaces what it wrote before. Readers see the rows of all batches, or the latest row of each key.
+``compact`` writes the latest rows as a new table with a single batch.
 """
 
 from __future__ import annotations
@@ -14,78 +11,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from chainrisk.operators.validation import latest_per_key
-from chainrisk.session import checkpoint_dir
 
-BUCKET = "_bucket"
+BATCH = "_batch"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
 
+def batch_name(batch: int | str) -> str:
+    """Folder value of a batch: text that sorts like the batch numbers."""
+    return f"b{batch:012d}" if isinstance(batch, int) else f"b-{batch}"
 
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def put(rows: DataFrame, path: str, batch: int | str) -> None:
+    """Stores ``rows`` as batch ``batch`` of the table, in place of what that batch held."""
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_name(batch)}")
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def read(spark: SparkSession, path: str) -> DataFrame | None:
+    """All stored rows with their batch, or None before the first batch."""
+    return spark.read.parquet(path) if exists(spark, path) else None
 
-def read_keyed_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored rows without the bucket column (None when nothing was stored yet)."""
-    df = read_keyed(spark, path)
-    return None if df is None else df.drop(BUCKET)
 
+def read_others(spark: SparkSession, path: str, batch: int | str) -> DataFrame | None:
+    """The rows that batches other than ``batch`` stored."""
+    rows = read(spark, path)
+    return None if rows is None else rows.where(F.col(BATCH) != batch_name(batch))
 
-def write_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
 
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame | None:
+    """Per key the stored row that is largest in ``order``, then in its batch."""
+    rows = read(spark, path)
+    return None if rows is None else latest_per_key(rows, list(keys), [*order, BATCH]).drop(BATCH)
 
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = 64) -> None:
-    """Merges ``updates`` into the keyed table at ``path``; per key the largest ``order`` wins."""
-    spark = updates.sparkSession
-    checkpoint_dir(spark)
-    cols = updates.columns
-    new = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    existing = read_keyed(spark, path)
-    if existing is not None:
-        touched = new.select(BUCKET).distinct()
-        old = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols, BUCKET)
-        new = old.unionByName(new.select(*cols, BUCKET))
-    merged = latest_per_key(new, list(keys), list(order)).select(*cols, BUCKET)
-    write_buckets(merged.checkpoint(eager=True), path)
 
+def compact(spark: SparkSession, path: str, target: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Writes the latest row of each key to the new table ``target``."""
+    rows = read_latest(spark, path, keys, order)
+    if rows is not None:
+        put(rows, target, 0)
 
-def replace_keys(rows: DataFrame, path: str, keys: Sequence[str], touched_keys: DataFrame,
-                 buckets: int = 64) -> None:
-    """Replaces every stored row whose key is in ``touched_keys`` by ``rows`` (which may hold fewer).
 
-    Rows of untouched keys in the same buckets are kept as they are.
-    """
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
-    cols = rows.columns
-    new = rows.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = touched_keys.select(*keys).distinct().withColumn(BUCKET, bucket_of(keys, buckets))
-    existing = read_keyed(spark, path)
-    if existing is not None:
-        in_buckets = existing.join(F.broadcast(touched.select(BUCKET).distinct()), BUCKET, "left_semi")
-        kept = in_buckets.join(touched, [*keys, BUCKET], "left_anti").select(*cols, BUCKET)
-        new = kept.unionByName(new.select(*cols, BUCKET))
-    write_buckets(new.select(*cols, BUCKET).checkpoint(eager=True), path)
+def content_id(rows: DataFrame) -> str:
+    """Names a batch by what it holds: equal rows, in any order, give the same name."""
+    n, total = rows.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")), F.lit(0))
+    ).first()
+    return f"{n}-{abs(int(total)) % (1 << 64):016x}{'m' if total < 0 else ''}"
 
 
 def applied_batches(spark: SparkSession, log_path: str) -> set[str]:
     """Ids of the batches already applied to a table (a small log, one row per batch)."""
-    try:
-        return {r[0] for r in spark.read.parquet(log_path).select("batch_id").distinct().collect()}
-    except AnalysisException:
-        return set()
+    log = read(spark, log_path)
+    return set() if log is None else {r[0] for r in log.select("batch_id").distinct().collect()}
 
 
-def record_batch(spark: SparkSession, log_path: str, batch_id: str, rows: int) -> None:
-    spark.createDataFrame([(batch_id, rows)], "batch_id string, rows long").withColumn(
-        "applied_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+def record_batch(spark: SparkSession, log_path: str, batch: int, batch_id: str) -> None:
+    put(spark.createDataFrame([(batch_id,)], "batch_id string").withColumn("applied_at", F.current_timestamp()), log_path, batch)

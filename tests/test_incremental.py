@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chainrisk.operators import features as feat
@@ -20,10 +23,10 @@ from chainrisk.operators.validation import (
     validation_report,
     with_transaction_errors,
 )
-from chainrisk.plans import landing
+from chainrisk.plans import batch, landing, serving
 from chainrisk.plans.lookups import recent_transactions
 from chainrisk.schemas import TRANSACTION_COLUMNS
-from chainrisk.sources import store
+from chainrisk.sources import files, store
 from chainrisk.sources.blocks import flatten_blocks
 from chainrisk.sources.tables import read_table
 from chainrisk.streaming import jobs
@@ -66,7 +69,7 @@ def run_in_two_stops(spark, scratch, src_table, order_col, start, parts=4):
 def test_stream_transactions_equals_landing(spark, sf0001, scratch):
     base = run_in_two_stops(spark, scratch, f"{sf0001}/chain_blocks.parquet", "landed_at", jobs.stream_transactions,
                             parts=5)
-    got = store.read_keyed_rows(spark, f"{base}/transactions").select(*TRANSACTION_COLUMNS)
+    got = store.read_latest(spark, f"{base}/transactions", ["hash"], ["landed_at"]).select(*TRANSACTION_COLUMNS)
     want = landing.land_blocks(read_table(spark, sf0001, "chain_blocks"), os.path.join(scratch, "batch"))
     assert_same(spark_rows(got)[1], spark_rows(want.select(*got.columns))[1])
 
@@ -80,16 +83,16 @@ def test_stream_validation_report_equals_batch(spark, sf0001, scratch):
 
 def test_stream_scores_equal_batch(spark, sf0001, scratch):
     base = run_in_two_stops(spark, scratch, f"{sf0001}/score_requests.parquet", "received_at", jobs.stream_scores)
-    got = store.read_keyed_rows(spark, f"{base}/scores").select("request_id", "risk_score", "is_valid")
+    got = store.read_latest(spark, f"{base}/scores", ["request_id"]).select("request_id", "risk_score", "is_valid")
     want = context_free_features(normalize_requests(read_table(spark, sf0001, "score_requests")))
     assert_same(spark_rows(got)[1], spark_rows(want.select(*got.columns))[1])
-    audit = store.read_keyed_rows(spark, f"{base}/audit")
+    audit = store.read(spark, f"{base}/audit")
     assert audit.count() == got.count() == audit.select("request_id").distinct().count()
 
 
 def test_stream_alerts_equal_batch(spark, sf0001, scratch):
     base = run_in_two_stops(spark, scratch, f"{sf0001}/prediction_log.parquet", "logged_at", jobs.stream_fraud_alerts)
-    got = store.read_keyed_rows(spark, f"{base}/alerts").select("event_id")
+    got = store.read(spark, f"{base}/alerts").select("event_id")
     want = read_table(spark, sf0001, "prediction_log").where("confidence > 0.6").select("event_id").distinct()
     assert_same(spark_rows(got)[1], spark_rows(want)[1])
 
@@ -109,9 +112,9 @@ def test_merge_transactions_latest_wins_and_is_idempotent(spark, sf0001, scratch
     got = landing.merge_transactions(txs, scratch, period="week")
     want = latest_per_key(txs, "hash", ["landed_at"])
     assert_same(spark_rows(got)[1], spark_rows(want.select(*got.columns))[1])
-    first_batch = landing.landing_batches(txs, "week")[0]
-    store.upsert(landing.batch_rows(txs, first_batch, "week"), f"{scratch}/transactions", ["hash"], ["landed_at"])
-    again = store.read_keyed_rows(spark, f"{scratch}/transactions").select(*got.columns)
+    files = set(glob.glob(f"{scratch}/transactions/*/*.parquet"))
+    again = landing.merge_transactions(txs, scratch, period="week")
+    assert set(glob.glob(f"{scratch}/transactions/*/*.parquet")) == files
     assert_same(spark_rows(again)[1], spark_rows(want.select(*got.columns))[1])
 
 
@@ -129,11 +132,87 @@ def test_land_blocks_quarantines_and_reruns_idempotently(spark, data_root, scrat
     first = landing.land_blocks(blocks, scratch).count()
     flat_invalid = with_transaction_errors(flatten_blocks(blocks)).where("NOT is_valid")
     assert flat_invalid.count() > 0
-    quarantined = store.read_keyed_rows(spark, f"{scratch}/quarantine")
+    quarantined = store.read(spark, f"{scratch}/quarantine")
     n_quarantined = quarantined.count()
     assert n_quarantined == flat_invalid.dropDuplicates().count()
     assert quarantined.where("size(errors) = 0").count() == 0
-    stored = store.read_keyed_rows(spark, f"{scratch}/transactions").count()
+    stored = store.read(spark, f"{scratch}/transactions").count()
     assert landing.land_blocks(blocks, scratch).count() == first
-    assert store.read_keyed_rows(spark, f"{scratch}/transactions").count() == stored == first
-    assert store.read_keyed_rows(spark, f"{scratch}/quarantine").count() == n_quarantined
+    assert store.read(spark, f"{scratch}/transactions").count() == stored == first
+    assert store.read(spark, f"{scratch}/quarantine").count() == n_quarantined
+
+
+@pytest.mark.parametrize("step", [landing.merge_transactions, landing.upsert_address_profiles])
+def test_rows_that_land_late_in_a_period_are_applied(spark, sf0001, scratch, step):
+    txs = read_table(spark, sf0001, "chain_txs").where("landed_at < '2025-01-04'")
+    half = txs.where("hour(landed_at) < 12")
+    partly = step(half, scratch).count()
+    got = step(txs, scratch)
+    want = (latest_per_key(txs, "hash", ["landed_at"]) if step is landing.merge_transactions
+            else feat.address_profiles(valid_current_transactions(txs)))
+    assert 0 < partly < got.count()
+    assert_same(spark_rows(got)[1], spark_rows(want.select(*got.columns))[1])
+    assert step(txs.limit(0), os.path.join(scratch, "empty")).count() == 0
+
+
+def test_failed_sink_gets_its_rows_again(spark, sf0001, scratch):
+    handed, fail = [], [True]
+
+    def sink(rows, batch_id):
+        if fail.pop() if fail else False:
+            raise RuntimeError("made to fail once")
+        handed.extend(r.hash for r in rows.select("hash").collect())
+
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    land_in_parts(f"{sf0001}/chain_blocks.parquet", source, 3, "landed_at")
+    start = lambda: jobs.stream_transactions(spark, source, f"{scratch}/s", f"{scratch}/c", sink=sink, max_files=1)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    stored = store.read(spark, f"{scratch}/s/transactions").select("hash").distinct()
+    assert sorted(handed) == sorted(r.hash for r in stored.collect())
+
+
+def test_audits_of_two_versions_both_stay(spark, scratch):
+    events = spark.range(5).selectExpr("id request_id", "'a' model_version", "'{}' input_json", "1 result", "0.9D confidence")
+    serving.append_audit(events, scratch + "/audit")
+    serving.append_audit(events.withColumn("model_version", F.lit("b")), scratch + "/audit")
+    serving.append_audit(events, scratch + "/audit")
+    assert serving.read_audit(spark, scratch + "/audit").count() == store.read(spark, scratch + "/audit").count() == 10
+
+
+def test_retention_of_a_stored_table(spark, sf0001, scratch):
+    landing.store_by_landing_date(read_table(spark, sf0001, "chain_txs"), f"{scratch}/t")
+    report, kept = landing.apply_retention(spark, f"{scratch}/t", days=10)
+    kept.write.partitionBy("landing_date").parquet(f"{scratch}/kept")
+    assert report.where("expired").count() > 0
+    assert kept.count() == report.where("not expired").agg(F.sum("rows")).first()[0]
+    assert landing.apply_retention(spark, f"{scratch}/kept", days=10)[0].where("expired").count() == 0
+
+
+def test_one_run_at_a_time(spark, scratch):
+    first = batch.Lock(spark, f"{scratch}/locks", lease_seconds=3)
+    time.sleep(4)  # renewed meanwhile
+    with pytest.raises(batch.RunRefused):
+        batch.Lock(spark, f"{scratch}/locks", lease_seconds=3)
+    first.release()
+    batch.Lock(spark, f"{scratch}/locks").release()
+
+
+def test_batch_without_data_has_a_record(spark, sf0001, scratch):
+    none = read_table(spark, sf0001, "chain_txs").limit(0)
+    status, record = batch.run_feature_batch(none, f"{scratch}/out", f"{scratch}/runs")
+    assert status.first().status == "no_data"
+    assert files.read_runs(spark, f"{scratch}/runs").first().run_at == record["run_at"]
+
+
+def test_lookup_with_a_hot_key(spark):
+    rows = spark.range(900).selectExpr(
+        "id", "case when id % 3 = 0 then 'hot' when id % 3 = 1 then null else cast(id as string) end address")
+    lookup = spark.range(0, 900, 4).selectExpr("cast(id as string) key", "id value").union(
+        spark.sql("select 'hot', -1L"))
+    got = feat.hot_split_left_join(rows, "address", lookup, "key")
+    want = rows.join(lookup, rows["address"] == lookup["key"], "left").select("id", "address", "value")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert feat.hot_split_left_join(rows.limit(0), "address", lookup, "key").count() == 0

@@ -39,7 +39,7 @@ def confusion_figures(tp: Column, fp: Column, tn: Column, fn: Column) -> list[Co
 def latest_verdicts(reports: DataFrame) -> DataFrame:
     """Truth per normalized hash (trimmed, lower-case): the label of the latest report."""
     r = reports.select(
-        F.lower(F.trim(F.col("transaction_hash"))).alias("hash_key"), "reported_at", "report_id", "label",
+        F.lower(F.trim(F.col("transaction_hash"), F.lit(" \t\n\v\f\r"))).alias("hash_key"), "reported_at", "report_id", "label",
     )
     return latest_per_key(r, "hash_key", ["reported_at", "report_id"]).select(
         "hash_key", F.col("label").alias("truth")

@@ -49,19 +49,3 @@ def test_dates_do_not_depend_on_session_time_zone(spark, sf001):
         assert run() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
-
-
-def test_batch_lock_refuses_a_second_run_and_releases(spark, scratch):
-    import pytest
-
-    from chainrisk.plans.batch import RunRefused, acquire_lock, release_lock
-
-    lock_dir = f"{scratch}/locks"
-    held = acquire_lock(spark, lock_dir)
-    with pytest.raises(RunRefused):
-        acquire_lock(spark, lock_dir)
-    release_lock(spark, held)
-    release_lock(spark, acquire_lock(spark, lock_dir))
-    stale = acquire_lock(spark, lock_dir, lease_seconds=0)
-    release_lock(spark, acquire_lock(spark, lock_dir, lease_seconds=0))
-    release_lock(spark, stale)

@@ -39,12 +39,12 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = drop_repeated_lines(read_table(spark, root, "documents"), min_chars=40, min_docs=5)
+    cleaned = drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"), min_chars=40, min_docs=5)
     return cleaned.select("doc_id", "lines.*", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = drop_repeated_passages(read_table(spark, root, "documents"), length=50)
+    cleaned = drop_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"), length=50)
     return cleaned.select(
         "doc_id",
         "passages.n_bytes",

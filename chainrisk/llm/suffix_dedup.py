@@ -1,6 +1,6 @@
 """Removes long passages that an earlier document holds already, with suffix arrays.
 
-A passage can only match another if both have the same least-hashed 16-byte piece (their anchor) at
+A passage can only match another if both have the same least-hashed 20-byte piece (their anchor) at
 the same place. Anchors that occur once are sorted out by their hashes alone. The text around
 the others is cut out and grouped by anchor, so that each group has every occurrence of its
 passages and a suffix array of it is small. A scan of the array's common-prefix intervals with a
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chainrisk.llm.storage import settle
 
-PIECE = 16  # bytes of an anchor
+PIECE = 20  # bytes of an anchor
 BLOCK = 1 << 22  # bytes of text worked on at once
 NO_ID = -(1 << 63)
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -56,6 +56,7 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
             words = words_at_every_byte(block)
             hashes = words[: len(block) - PIECE + 1] * MIXER
             hashes = (hashes ^ hashes >> np.uint64(31)) + words[8 : len(block) - PIECE + 9]
+            hashes = (hashes * MIXER ^ hashes >> np.uint64(29)) + words[PIECE - 8 : len(block) - 7]
             hashes *= MIXER
             hashes ^= hashes >> np.uint64(32)
             # The least hash in each window; of equal ones the first.
@@ -81,7 +82,7 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Places of anchors whose hash occurs more than once: doc_id and an array of places."""
+    """Places of anchors whose hash occurs in more than one document: doc_id and an array of places."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(batches):
@@ -94,14 +95,19 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             own, hashes, places = (np.concatenate([x[i] for x in found]) for i in range(3))
             order = np.argsort(hashes)
             own, hashes, places = own[order], hashes[order], places[order]
-            new = np.append(True, hashes[1:] != hashes[:-1])
-            alone = new & np.append(new[1:], True)
-            # What repeats here is settled here; one entry tells the other batches.
-            rows = pd.DataFrame({"doc_id": ids[own[~alone]], "place": places[~alone]})
+            new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            held = ids[own]
+            shared = np.minimum.reduceat(held, new) != np.maximum.reduceat(held, new)
+            # What documents share here is settled here; one entry tells the other batches.
+            settled = np.repeat(shared, np.diff(new, append=len(hashes)))
+            rows = pd.DataFrame({"doc_id": held[settled], "place": places[settled]})
             if len(rows):
                 rows = rows.groupby("doc_id")["place"].agg(lambda x: x.to_numpy(dtype=np.int32).tobytes())
                 yield pd.DataFrame({"doc_id": rows.index, "places": rows.to_numpy()})
-            own, hashes, places, alone = own[new], hashes[new], places[new], alone[new]
+            places[settled] = -1
+            sent = ~settled
+            sent[new] = True
+            own, hashes, places = own[sent], hashes[sent], places[sent]
             bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             order = np.lexsort((own, bucket))
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -111,7 +117,7 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
                     "bucket": np.arange(buckets),
                     "hashes": [hashes[p].astype(np.uint32).tobytes() for p in parts],
                     "ids": [zlib.compress(np.diff(ids[own[p]], prepend=0).tobytes(), 1) for p in parts],
-                    "places": [np.where(alone[p], places[p], -1).astype(np.int32).tobytes() for p in parts],
+                    "places": [places[p].astype(np.int32).tobytes() for p in parts],
                 }
             )
 
@@ -119,10 +125,13 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         hashes = np.frombuffer(b"".join(group["hashes"]), dtype=np.uint32)
         places = np.frombuffer(b"".join(group["places"]), dtype=np.int32)
         ids = np.concatenate([np.cumsum(np.frombuffer(zlib.decompress(x), dtype=np.int64)) for x in group["ids"]])
-        order = np.argsort(hashes, kind="stable")
-        same = np.diff(hashes[order]) == 0
-        again = order[(np.append(same, False) | np.append(False, same))[: len(order)]]
-        again = again[places[again] >= 0]
+        order = np.argsort(hashes)
+        new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
+        if len(new):
+            held = ids[order]
+            shared = np.minimum.reduceat(held, new) != np.maximum.reduceat(held, new)
+            order = order[np.repeat(shared, np.diff(new, append=len(hashes)))]
+        again = order[places[order] >= 0]
         again = again[np.argsort(ids[again], kind="stable")]
         new = np.flatnonzero(np.append(True, np.diff(ids[again]) != 0)[: len(again)])
         ends = np.append(new[1:], len(again))
@@ -136,7 +145,7 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
                 {"bucket": "Int32", "doc_id": "Int64"}
             )
 
-    parts = settle(docs.mapInPandas(emitted, "bucket int, hashes binary, ids binary, places binary, doc_id long"))
+    parts = docs.mapInPandas(emitted, "bucket int, hashes binary, ids binary, places binary, doc_id long")
     met = parts.where("bucket IS NOT NULL").drop("doc_id").groupBy("bucket").applyInPandas(meet, "doc_id long, places binary")
     here = parts.where("bucket IS NULL").select("doc_id", "places")
     return here.union(met).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
@@ -211,28 +220,34 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             texts = [text.encode("utf-8") for text in batch["text"]]
             wanted = [np.unique(np.frombuffer(b"".join(p), dtype=np.int32)) for p in batch["places"]]
             code = np.concatenate([w.astype(np.int64) + (i << 32) for i, w in enumerate(wanted)]) if len(wanted) else np.zeros(0)
-            crcs = [zlib.crc32(text) for text in texts]
-            known: set[int] = set()
-            for own, hashes, places, low, high in anchors(texts, length):
-                rows = np.flatnonzero(np.isin(places + (own << 32), code, assume_unique=True))
-                out = []
+            ids = batch["doc_id"].tolist()
+            known: dict[int, list] = {}  # by passage: least document, anchor and text
+            places: list[tuple[list[int], list[int]]] = [([], []) for _ in texts]
+            for own, hashes, at, low, high in anchors(texts, length):
+                rows = np.flatnonzero(np.isin(at + (own << 32), code, assume_unique=True))
                 for i, start, end, anchor in zip(
                     own[rows].tolist(), low[rows].tolist(), high[rows].tolist(), hashes[rows].view(np.int64).tolist()
                 ):
                     passage = texts[i][start : end + length]
                     key = xxhash.xxh3_64_intdigest(passage) - (1 << 63)
-                    out.append((key, i, start, anchor, None if key in known else passage))
-                    known.add(key)
-                out = pd.DataFrame(out, columns=["passage_id", "i", "start", "anchor", "passage"])
-                yield out.assign(
-                    doc_id=batch["doc_id"].to_numpy()[out["i"].astype(int)],
-                    text_crc=np.array(crcs, dtype=np.int64)[out["i"].astype(int)],
-                )[["passage_id", "doc_id", "text_crc", "start", "anchor", "passage"]]
+                    places[i][0].append(key)
+                    places[i][1].append(start)
+                    first = known.setdefault(key, [ids[i], anchor, passage])
+                    first[0] = min(first[0], ids[i])
+            found = pd.DataFrame(places, columns=["passage_ids", "starts"])
+            found["doc_id"], found["text_crc"] = ids, [zlib.crc32(text) for text in texts]
+            passages = pd.DataFrame(list(known.values()), columns=["doc_id", "anchor", "passage"])
+            passages["passage_id"] = np.array(list(known), dtype=np.int64)
+            for part in (found, passages):
+                missing = {c: None for c in columns if c not in part}
+                yield part.assign(**missing)[columns].astype(dict.fromkeys(numbers, "Int64"))
 
-    schema = "passage_id long, doc_id long, text_crc long, start long, anchor long, passage binary"
-    places = settle(docs.join(candidates, "doc_id").select("doc_id", "text", "places").mapInPandas(cut, schema))
-    passages = places.groupBy("passage_id").agg(
-        F.min("doc_id").alias("least"), F.first("anchor").alias("anchor"), F.first("passage", True).alias("passage")
+    numbers = ["doc_id", "text_crc", "passage_id", "anchor"]
+    columns = [*numbers, "passage_ids", "starts", "passage"]
+    schema = ", ".join(f"{c} long" for c in numbers) + ", passage_ids array<long>, starts array<int>, passage binary"
+    parts = settle(docs.join(candidates, "doc_id").select("doc_id", "text", "places").mapInPandas(cut, schema))
+    passages = parts.where("passage IS NOT NULL").groupBy("passage_id").agg(
+        F.min("doc_id").alias("least"), F.first("anchor").alias("anchor"), F.first("passage").alias("passage")
     )
 
     def scan(group: pd.DataFrame) -> pd.DataFrame:
@@ -252,7 +267,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         passages.groupBy(F.pmod("anchor", F.lit(4 * buckets)).alias("bucket"))
         .applyInPandas(scan, "passage_id long, at int, size int, holder long")
     )
-    spans = places.drop("passage", "anchor").join(found, "passage_id").where("holder < doc_id")
+    places = parts.where("passage IS NULL").select(
+        "doc_id", "text_crc", F.inline(F.arrays_zip("passage_ids", "starts")).alias("passage_id", "start")
+    )
+    spans = places.join(found, "passage_id").where("holder < doc_id")
     return spans.groupBy("doc_id", "text_crc").agg(
         F.collect_list(F.struct((F.col("start") + F.col("at")).alias("start"), F.col("size"))).alias("spans")
     )

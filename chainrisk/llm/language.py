@@ -180,9 +180,9 @@ def identify_language(
         pieces = load_pieces(vocabulary)
         texts = [text or "" for text in texts]
         numbers: dict[bytes, int] = {}
-        split = [text_words(text) for text in texts]
-        flat = np.array([numbers.setdefault(word, len(numbers)) for words in split for word in words], dtype=np.int64)
-        text_of = np.repeat(np.arange(len(texts)), [len(words) for words in split])
+        by_text = [np.array([numbers.setdefault(w, len(numbers)) for w in text_words(t)], dtype=np.int32) for t in texts]
+        flat = np.concatenate([*by_text, np.zeros(0, dtype=np.int32)])
+        text_of = np.repeat(np.arange(len(texts)), [len(words) for words in by_text])
         words = [b" " + word for word in numbers]
         logs = np.zeros((len(words), len(languages)))
         scale = PER_BYTE**pieces.lengths

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from chainrisk.llm.bpe import byte_alphabet
 from chainrisk.llm.storage import settle
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 CLOSING_MARKS = ".,;:!?"
 PIECES = "doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
 

@@ -24,7 +24,7 @@ from chainrisk.llm.storage import settle
 
 ORDER = 5  # longest context in bytes
 LEAST_SHARE = 1 / 16_384  # of all training bytes that must follow a context for it to be kept
-BLOCK = 1 << 22  # bytes worked on at once
+BLOCK = 1 << 21  # bytes worked on at once
 STRIDE = 512  # bytes that a pass over many pieces of text at once reads in each
 END = b""  # the end of a text, counted as a word
 

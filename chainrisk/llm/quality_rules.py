@@ -19,7 +19,7 @@ WINDOW = 5
 REPEATED_CHARS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
 REPEATED_LINE_CHARS = 0.2
 SYMBOLS_PER_WORD = 0.1
-WORDS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 2_000_000
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "dup_line_chars long, most_repeated double"
@@ -121,7 +121,7 @@ def quality_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
         parts, at, size = [], 0, 0
         for end, text in enumerate(texts, 1):
             size += len(text)
-            if size > 6 * WORDS_AT_ONCE or end == len(texts):
+            if size > CHARS_AT_ONCE or end == len(texts):
                 parts.append(measure(texts[at:end]))
                 at, size = end, 0
         return pd.concat(parts, ignore_index=True) if parts else measure([])

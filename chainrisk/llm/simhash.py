@@ -20,7 +20,7 @@ from chainrisk.llm.components import connected_components
 from chainrisk.llm.storage import settle
 
 SEED = 42
-VALUES_PER_BUCKET = 4_000_000
+VALUES_PER_BUCKET = 1_000_000
 
 
 def fingerprint(text: str, words_per_shingle: int = 3) -> int:
@@ -72,8 +72,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     def emit(batches):
         for batch in batches:
             every = batch["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64)
-            for at in range(0, len(every), 2048):
-                prints = every[at : at + 2048]
+            for at in range(0, len(every), 512):
+                prints = every[at : at + 512]
                 even = np.bitwise_count(prints) % 2 == 0
                 values = np.concatenate([(prints[:, None] ^ near).ravel(), (prints[even][:, None] ^ far).ravel()])
                 which = np.concatenate(

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from chainrisk.llm.storage import settle
 
 PIECE = 20  # bytes of an anchor
-BLOCK = 1 << 22  # bytes of text worked on at once
+BLOCK = 1 << 20  # bytes of text worked on at once
+PASSAGES_AT_ONCE = 100_000
 NO_ID = -(1 << 63)
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -215,6 +216,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans that a smaller doc_id holds too: doc_id, text_crc and packed pairs of start and length."""
     candidates = repeated_anchors(docs, length)
 
+    def passages_of(known: dict[int, list]) -> pd.DataFrame:
+        passages = pd.DataFrame(list(known.values()), columns=["doc_id", "anchor", "passage"])
+        return passages.assign(passage_id=np.array(list(known), dtype=np.int64))
+
+    def complete(part: pd.DataFrame) -> pd.DataFrame:
+        missing = {c: None for c in columns if c not in part}
+        return part.assign(**missing)[columns].astype(dict.fromkeys(numbers, "Int64"))
+
     def cut(batches):
         for batch in batches:
             texts = [text.encode("utf-8") for text in batch["text"]]
@@ -234,13 +243,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     places[i][1].append(start)
                     first = known.setdefault(key, [ids[i], anchor, passage])
                     first[0] = min(first[0], ids[i])
+                if len(known) > PASSAGES_AT_ONCE:
+                    yield complete(passages_of(known))
+                    known = {}
             found = pd.DataFrame(places, columns=["passage_ids", "starts"])
             found["doc_id"], found["text_crc"] = ids, [zlib.crc32(text) for text in texts]
-            passages = pd.DataFrame(list(known.values()), columns=["doc_id", "anchor", "passage"])
-            passages["passage_id"] = np.array(list(known), dtype=np.int64)
-            for part in (found, passages):
-                missing = {c: None for c in columns if c not in part}
-                yield part.assign(**missing)[columns].astype(dict.fromkeys(numbers, "Int64"))
+            yield complete(found)
+            yield complete(passages_of(known))
 
     numbers = ["doc_id", "text_crc", "passage_id", "anchor"]
     columns = [*numbers, "passage_ids", "starts", "passage"]
@@ -264,7 +273,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
-        passages.groupBy(F.pmod("anchor", F.lit(4 * buckets)).alias("bucket"))
+        passages.groupBy(F.pmod("anchor", F.lit(8 * buckets)).alias("bucket"))
         .applyInPandas(scan, "passage_id long, at int, size int, holder long")
     )
     places = parts.where("passage IS NULL").select(

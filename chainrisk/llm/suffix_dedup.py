@@ -254,7 +254,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     numbers = ["doc_id", "text_crc", "passage_id", "anchor"]
     columns = [*numbers, "passage_ids", "starts", "passage"]
     schema = ", ".join(f"{c} long" for c in numbers) + ", passage_ids array<long>, starts array<int>, passage binary"
-    parts = settle(docs.join(candidates, "doc_id").select("doc_id", "text", "places").mapInPandas(cut, schema))
+    # Not stored: the passages overlap and take more room than the texts they are cut from.
+    parts = docs.join(settle(candidates), "doc_id").select("doc_id", "text", "places").mapInPandas(cut, schema)
     passages = parts.where("passage IS NOT NULL").groupBy("passage_id").agg(
         F.min("doc_id").alias("least"), F.first("anchor").alias("anchor"), F.first("passage").alias("passage")
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainrisk.session import checkpoint_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -16,10 +18,5 @@ def settle(df: DataFrame) -> DataFrame:
     lost executor costs a re-read and never another pass over the texts, and values that depend
     on row order stay as they were first computed.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint()

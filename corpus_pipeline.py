@@ -14,6 +14,7 @@ from chainrisk.llm.queries import vocabulary
 from chainrisk.llm.simhash import near_duplicates
 from chainrisk.llm.storage import read_table
 from chainrisk.llm.suffix_dedup import drop_repeated_passages
+from chainrisk.session import checkpoint_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the documents table; each result is stored in the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
-    folder = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")

@@ -212,77 +212,117 @@ def maximal_repeats(
                 stack.append([depth, begin, byte])
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Spans that a smaller doc_id holds too: doc_id, text_crc and packed pairs of start and length."""
-    candidates = repeated_anchors(docs, length)
+def exact_copies(docs: DataFrame, length: int) -> DataFrame:
+    """Texts of ``length`` bytes or more that a smaller doc_id has as a whole: doc_id, text_crc and n_bytes."""
+    texts = docs.select(
+        "doc_id", F.crc32("text").alias("text_crc"), F.octet_length("text").alias("n_bytes"), F.md5("text").alias("digest")
+    ).where(F.col("n_bytes") >= length)
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Stored, so that the join can split a digest that very many documents share.
+    repeated = settle(firsts.where("first_id < last_id").select("digest", "first_id"))
+    return texts.join(repeated, "digest").where("first_id < doc_id").select("doc_id", "text_crc", "n_bytes")
 
-    def passages_of(known: dict[int, list]) -> pd.DataFrame:
-        passages = pd.DataFrame(list(known.values()), columns=["doc_id", "anchor", "passage"])
-        return passages.assign(passage_id=np.array(list(known), dtype=np.int64))
 
-    def complete(part: pd.DataFrame) -> pd.DataFrame:
-        missing = {c: None for c in columns if c not in part}
-        return part.assign(**missing)[columns].astype(dict.fromkeys(numbers, "Int64"))
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """Spans that a smaller doc_id holds too: doc_id and an array of text_crc, start and size.
 
-    def cut(batches):
+    Of equal texts only the first is searched; the others go as a whole.
+    """
+    copies = settle(exact_copies(docs, length))
+    copied = copies.groupBy("doc_id").agg(F.collect_set("text_crc").alias("copied"))
+    candidates = settle(repeated_anchors(docs, length).join(copied, "doc_id", "left"))
+    groups = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def passages(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
+        """The text around each repeated anchor: its row in the batch, its start, the anchor's hash and itself."""
+        texts, wanted = [], []
+        for i, (text, places, copied) in enumerate(zip(batch["text"], batch["places"], batch["copied"])):
+            raw = text.encode("utf-8")
+            whole = copied is not None and zlib.crc32(raw) in copied
+            texts.append(b"" if whole else raw)
+            wanted.append(np.unique(np.frombuffer(b"".join(places), dtype=np.int32)).astype(np.int64) + (i << 32))
+        code = np.concatenate(wanted) if wanted else np.zeros(0, dtype=np.int64)
+        for own, hashes, at, low, high in anchors(texts, length):
+            rows = np.flatnonzero(np.isin(at + (own << 32), code, assume_unique=True))
+            for i, start, end, anchor in zip(
+                own[rows].tolist(), low[rows].tolist(), high[rows].tolist(), hashes[rows].view(np.int64).tolist()
+            ):
+                yield i, start, anchor, texts[i][start : end + length]
+
+    def locate(batches):
+        for batch in batches:
+            places: list[tuple[list[int], list[int]]] = [([], []) for _ in range(len(batch))]
+            for i, start, _, passage in passages(batch):
+                places[i][0].append(xxhash.xxh3_64_intdigest(passage) - (1 << 63))
+                places[i][1].append(start)
+            found = pd.DataFrame(places, columns=["passage_ids", "starts"])
+            found["doc_id"], found["text_crc"] = batch["doc_id"], [zlib.crc32(text.encode("utf-8")) for text in batch["text"]]
+            yield found
+
+    def packed(known: dict[bytes, tuple[int, int]]) -> pd.DataFrame:
+        """Passages with their anchors and least documents, packed by group."""
+        texts = list(known)
+        numbers = np.array(list(known.values()), dtype=np.int64)
+        group = ((numbers[:, 1].view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=groups))
+        parts = [order[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
+        return pd.DataFrame(
+            {
+                "bucket": group[order[cuts[:-1]]],
+                "numbers": [numbers[p].tobytes() for p in parts],
+                "sizes": [np.array([len(texts[i]) for i in p], dtype=np.int32).tobytes() for p in parts],
+                "texts": [zlib.compress(b"".join([texts[i] for i in p]), 1) for p in parts],
+            }
+        )
+
+    def collect(batches):
         for batch in batches:
-            texts = [text.encode("utf-8") for text in batch["text"]]
-            wanted = [np.unique(np.frombuffer(b"".join(p), dtype=np.int32)) for p in batch["places"]]
-            code = np.concatenate([w.astype(np.int64) + (i << 32) for i, w in enumerate(wanted)]) if len(wanted) else np.zeros(0)
             ids = batch["doc_id"].tolist()
-            known: dict[int, list] = {}  # by passage: least document, anchor and text
-            places: list[tuple[list[int], list[int]]] = [([], []) for _ in texts]
-            for own, hashes, at, low, high in anchors(texts, length):
-                rows = np.flatnonzero(np.isin(at + (own << 32), code, assume_unique=True))
-                for i, start, end, anchor in zip(
-                    own[rows].tolist(), low[rows].tolist(), high[rows].tolist(), hashes[rows].view(np.int64).tolist()
-                ):
-                    passage = texts[i][start : end + length]
-                    key = xxhash.xxh3_64_intdigest(passage) - (1 << 63)
-                    places[i][0].append(key)
-                    places[i][1].append(start)
-                    first = known.setdefault(key, [ids[i], anchor, passage])
-                    first[0] = min(first[0], ids[i])
+            known: dict[bytes, tuple[int, int]] = {}
+            for i, _, anchor, passage in passages(batch):
+                if passage not in known or ids[i] < known[passage][0]:
+                    known[passage] = ids[i], anchor
                 if len(known) > PASSAGES_AT_ONCE:
-                    yield complete(passages_of(known))
+                    yield packed(known)
                     known = {}
-            found = pd.DataFrame(places, columns=["passage_ids", "starts"])
-            found["doc_id"], found["text_crc"] = ids, [zlib.crc32(text) for text in texts]
-            yield complete(found)
-            yield complete(passages_of(known))
-
-    numbers = ["doc_id", "text_crc", "passage_id", "anchor"]
-    columns = [*numbers, "passage_ids", "starts", "passage"]
-    schema = ", ".join(f"{c} long" for c in numbers) + ", passage_ids array<long>, starts array<int>, passage binary"
-    # Not stored: the passages overlap and take more room than the texts they are cut from.
-    parts = docs.join(settle(candidates), "doc_id").select("doc_id", "text", "places").mapInPandas(cut, schema)
-    passages = parts.where("passage IS NOT NULL").groupBy("passage_id").agg(
-        F.min("doc_id").alias("least"), F.first("anchor").alias("anchor"), F.first("passage").alias("passage")
-    )
+            if known:
+                yield packed(known)
 
     def scan(group: pd.DataFrame) -> pd.DataFrame:
         """For each passage: where it repeats a string, and the least document that has that string."""
-        texts, least = group["passage"].tolist(), group["least"].to_numpy()
-        ids = group["passage_id"].to_numpy()
+        numbers = np.frombuffer(b"".join(group["numbers"]), dtype=np.int64).reshape(-1, 2)
+        ends = np.cumsum(np.frombuffer(b"".join(group["sizes"]), dtype=np.int32), dtype=np.int64)
+        joined = b"".join([zlib.decompress(x) for x in group["texts"]])
+        texts = [joined[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        ids = np.array([xxhash.xxh3_64_intdigest(text) - (1 << 63) for text in texts], dtype=np.int64)
+        order = np.lexsort((numbers[:, 0], ids))
+        order = order[np.append(True, np.diff(ids[order]) != 0)]
+        texts, ids, least, owners = [texts[i] for i in order], ids[order], numbers[order, 0], numbers[order, 1]
         parts = [(np.arange(len(texts)), np.zeros(len(texts)), np.array([len(t) for t in texts]), least)]
-        for own, at, deep in maximal_repeats(texts, group["anchor"].to_numpy(), length):
+        for own, at, deep in maximal_repeats(texts, owners, length):
             parts.append((own, at, np.full(len(own), deep), np.full(len(own), least[own].min())))
         own, at, size, holder = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(4))
         useful = np.append(np.ones(len(texts), dtype=bool), holder[len(texts) :] < least[own[len(texts) :]])
-        spans = pd.DataFrame({"passage_id": ids[own], "at": at, "size": size, "holder": holder})[useful]
-        return spans
+        return pd.DataFrame({"passage_id": ids[own], "at": at, "size": size, "holder": holder})[useful]
 
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The texts are shuffled once: both passes below, and the removal of the spans, read the same exchange.
+    # The passages overlap and take more room than the texts, so they are cut out twice and never stored.
+    joined = docs.join(candidates, "doc_id")
     found = (
-        passages.groupBy(F.pmod("anchor", F.lit(8 * buckets)).alias("bucket"))
+        joined.mapInPandas(collect, "bucket int, numbers binary, sizes binary, texts binary")
+        .groupBy("bucket")
         .applyInPandas(scan, "passage_id long, at int, size int, holder long")
     )
-    places = parts.where("passage IS NULL").select(
+    places = joined.mapInPandas(locate, "doc_id long, text_crc long, passage_ids array<long>, starts array<int>").select(
         "doc_id", "text_crc", F.inline(F.arrays_zip("passage_ids", "starts")).alias("passage_id", "start")
     )
     spans = places.join(found, "passage_id").where("holder < doc_id")
-    return spans.groupBy("doc_id", "text_crc").agg(
-        F.collect_list(F.struct((F.col("start") + F.col("at")).alias("start"), F.col("size"))).alias("spans")
+    return (
+        spans.select("doc_id", "text_crc", (F.col("start") + F.col("at")).alias("start"), "size")
+        .union(copies.select("doc_id", "text_crc", F.lit(0), "n_bytes"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("text_crc", "start", "size")).alias("spans"))
     )
 
 
@@ -292,18 +332,19 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     A byte goes if it lies in a string of ``length`` bytes that also occurs there; all strings are judged
     before anything is removed. ``passages`` has ``n_bytes`` (before), ``n_removed``, ``n_spans`` and
     the remaining bytes, ``kept``; in the text column, characters that were cut apart are left out. Ids are
-    integers. A null text becomes empty. Null ids count as one document before all others; rows that
+    integers above the least long, which stands for null. A null text becomes empty. Null ids count as one document before all others; rows that
     share an id never lose passages to each other. Other columns stay as they are.
     """
 
     @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept binary")
-    def cleaned(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+    def cleaned(texts: pd.Series, crcs: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, at, size in zip(texts, starts, sizes):
+        for text, crc, at, size in zip(texts, crcs, starts, sizes):
             raw = text.encode("utf-8")
-            if at is None:
+            if crc is None or not (own := crc == zlib.crc32(raw)).any():
                 rows.append((text, len(raw), 0, 0, raw))
                 continue
+            at, size = at[own], size[own]
             edges = np.zeros(len(raw) + 1, dtype=np.int64)
             np.add.at(edges, at, 1)
             np.add.at(edges, at + size, -1)
@@ -315,10 +356,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
 
     text, doc_id = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     spans = repeated_spans(docs.select(doc_id.alias("doc_id"), text.alias("text")), length)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), doc_id.alias("doc_id"), F.crc32(text).alias("text_crc"))
-    joined = rows.join(spans, ["doc_id", "text_crc"], "left")
-    done = cleaned(F.coalesce(F.col("row")[text_col], F.lit("")), "spans.start", "spans.size")
-    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text_col, "passages")]
+    others = [c for c in docs.columns if c not in (text_col, "passages")]
+    carried = [c for c in others if c != id_col or dict(docs.dtypes)[c] != "bigint"]
+    rows = docs.select(doc_id.alias("doc_id"), text.alias("text"), *([F.struct(*carried).alias("row")] if carried else []))
+    joined = rows.join(spans, "doc_id", "left")
+    done = cleaned("text", "spans.text_crc", "spans.start", "spans.size")
+    own_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
+    kept = [(F.col("row")[c] if c in carried else own_id).alias(c) for c in others]
     return joined.withColumn("done", done).select(
         *kept,
         F.col("done.text").alias(text_col),

@@ -101,31 +101,39 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             shared = np.minimum.reduceat(held, new) != np.maximum.reduceat(held, new)
             # What documents share here is settled here; one entry tells the other batches.
             settled = np.repeat(shared, np.diff(new, append=len(hashes)))
-            rows = pd.DataFrame({"doc_id": held[settled], "place": places[settled]})
-            if len(rows):
-                rows = rows.groupby("doc_id")["place"].agg(lambda x: x.to_numpy(dtype=np.int32).tobytes())
-                yield pd.DataFrame({"doc_id": rows.index, "places": rows.to_numpy()})
-            places[settled] = -1
             sent = ~settled
             sent[new] = True
-            own, hashes, places = own[sent], hashes[sent], places[sent]
             bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.lexsort((own, bucket))
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            parts = [order[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
+
+            def by_bucket(rows: np.ndarray) -> list[np.ndarray]:
+                order = np.flatnonzero(rows)
+                order = order[np.lexsort((own[order], bucket[order]))]
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                return [order[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
+
+            def packed_ids(rows: np.ndarray) -> bytes:
+                return zlib.compress(np.diff(ids[own[rows]], prepend=0).tobytes(), 1)
+
+            open_parts, settled_parts = by_bucket(sent), by_bucket(settled)
+            open_places = np.where(settled, -1, places).astype(np.int32)
             yield pd.DataFrame(
                 {
                     "bucket": np.arange(buckets),
-                    "hashes": [hashes[p].astype(np.uint32).tobytes() for p in parts],
-                    "ids": [zlib.compress(np.diff(ids[own[p]], prepend=0).tobytes(), 1) for p in parts],
-                    "places": [places[p].astype(np.int32).tobytes() for p in parts],
+                    "hashes": [hashes[p].astype(np.uint32).tobytes() for p in open_parts],
+                    "ids": [packed_ids(p) for p in open_parts],
+                    "places": [open_places[p].tobytes() for p in open_parts],
+                    "settled_ids": [packed_ids(p) for p in settled_parts],
+                    "settled_places": [places[p].astype(np.int32).tobytes() for p in settled_parts],
                 }
             )
 
+    def unpacked(parts: pd.Series) -> np.ndarray:
+        return np.concatenate([np.cumsum(np.frombuffer(zlib.decompress(x), dtype=np.int64)) for x in parts])
+
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(group["hashes"]), dtype=np.uint32)
         places = np.frombuffer(b"".join(group["places"]), dtype=np.int32)
-        ids = np.concatenate([np.cumsum(np.frombuffer(zlib.decompress(x), dtype=np.int64)) for x in group["ids"]])
+        ids = unpacked(group["ids"])
         order = np.argsort(hashes)
         new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
         if len(new):
@@ -133,23 +141,19 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             shared = np.minimum.reduceat(held, new) != np.maximum.reduceat(held, new)
             order = order[np.repeat(shared, np.diff(new, append=len(hashes)))]
         again = order[places[order] >= 0]
-        again = again[np.argsort(ids[again], kind="stable")]
-        new = np.flatnonzero(np.append(True, np.diff(ids[again]) != 0)[: len(again)])
-        ends = np.append(new[1:], len(again))
-        return pd.DataFrame(
-            {"doc_id": ids[again[new]], "places": [places[again[i:j]].tobytes() for i, j in zip(new, ends)]}
-        )
-
-    def emitted(batches):
-        for part in emit(batches):
-            yield part.reindex(columns=["bucket", "hashes", "ids", "places", "doc_id"]).astype(
-                {"bucket": "Int32", "doc_id": "Int64"}
-            )
-
-    parts = docs.mapInPandas(emitted, "bucket int, hashes binary, ids binary, places binary, doc_id long")
-    met = parts.where("bucket IS NOT NULL").drop("doc_id").groupBy("bucket").applyInPandas(meet, "doc_id long, places binary")
-    here = parts.where("bucket IS NULL").select("doc_id", "places")
-    return here.union(met).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+        ids = np.concatenate([ids[again], unpacked(group["settled_ids"])])
+        places = np.concatenate([places[again], np.frombuffer(b"".join(group["settled_places"]), dtype=np.int32)])
+        order = np.argsort(ids, kind="stable")
+        ids, places = ids[order], places[order]
+        new = np.flatnonzero(np.append(True, np.diff(ids) != 0)[: len(ids)])
+        ends = np.append(new[1:], len(ids))
+        return pd.DataFrame({"doc_id": ids[new], "places": [places[i:j].tobytes() for i, j in zip(new, ends)]})
+
+    parts = docs.mapInPandas(
+        emit, "bucket int, hashes binary, ids binary, places binary, settled_ids binary, settled_places binary"
+    )
+    met = parts.groupBy("bucket").applyInPandas(meet, "doc_id long, places binary")
+    return met.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
 
 
 def maximal_repeats(

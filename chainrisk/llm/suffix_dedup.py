@@ -23,6 +23,7 @@ from chainrisk.llm.storage import settle
 PIECE = 20  # bytes of an anchor
 BLOCK = 1 << 20  # bytes of text worked on at once
 PASSAGES_AT_ONCE = 100_000
+PASSAGES_SORTED = 1 << 14  # in one suffix array, and the rest of the last anchor
 NO_ID = -(1 << 63)
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -235,7 +236,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     copies = settle(exact_copies(docs, length))
     copied = copies.groupBy("doc_id").agg(F.collect_set("text_crc").alias("copied"))
     candidates = settle(repeated_anchors(docs, length).join(copied, "doc_id", "left"))
-    groups = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def passages(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
         """The text around each repeated anchor: its row in the batch, its start, the anchor's hash and itself."""
@@ -302,10 +303,20 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         ids = np.array([xxhash.xxh3_64_intdigest(text) - (1 << 63) for text in texts], dtype=np.int64)
         order = np.lexsort((numbers[:, 0], ids))
         order = order[np.append(True, np.diff(ids[order]) != 0)]
+        order = order[np.argsort(numbers[order, 1], kind="stable")]
         texts, ids, least, owners = [texts[i] for i in order], ids[order], numbers[order, 0], numbers[order, 1]
         parts = [(np.arange(len(texts)), np.zeros(len(texts)), np.array([len(t) for t in texts]), least)]
-        for own, at, deep in maximal_repeats(texts, owners, length):
-            parts.append((own, at, np.full(len(own), deep), np.full(len(own), least[own].min())))
+        # An anchor that always has the same text around it is settled by that; the others are searched in turn.
+        new = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+        count = np.diff(new, append=len(owners))
+        differ = np.flatnonzero(np.repeat(count > 1, count))
+        firsts = np.flatnonzero(np.diff(owners[differ], prepend=~owners[differ[:1]]) != 0)
+        cuts = firsts[np.append(True, np.diff(firsts // PASSAGES_SORTED) != 0)[: len(firsts)]].tolist()
+        for begin, end in zip(cuts, [*cuts[1:], len(differ)]):
+            rows = differ[begin:end]
+            for own, at, deep in maximal_repeats([texts[i] for i in rows], owners[rows], length):
+                own = rows[own]
+                parts.append((own, at, np.full(len(own), deep), np.full(len(own), least[own].min())))
         own, at, size, holder = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(4))
         useful = np.append(np.ones(len(texts), dtype=bool), holder[len(texts) :] < least[own[len(texts) :]])
         return pd.DataFrame({"passage_id": ids[own], "at": at, "size": size, "holder": holder})[useful]

@@ -14,7 +14,7 @@ from chainrisk.llm.queries import vocabulary
 from chainrisk.llm.simhash import near_duplicates
 from chainrisk.llm.storage import read_table
 from chainrisk.llm.suffix_dedup import drop_repeated_passages
-from chainrisk.session import checkpoint_dir
+from chainrisk.session import checkpoint_dir, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +29,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group."""
-    groups = near_duplicates(docs, max_distance=3, words_per_shingle=3)
-    first = groups.select("component_id").distinct().withColumnRenamed("component_id", "doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group: the one with the least id.
+
+    Rows are told apart by a stored number, not by their ids. So a document without an id stays unless
+    its group has one with an id, and of rows that share the least id one stays.
+    """
+    number = F.monotonically_increasing_id().alias("number")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number).alias("place")
+    numbered = materialize(docs.select(F.struct(*docs.columns).alias("doc"), place), "numbered_documents")
+    groups = near_duplicates(numbered, max_distance=3, words_per_shingle=3, id_col="place", text_col="doc.text")
+    first = groups.select(F.col("component_id.number").alias("number")).distinct()
+    return numbered.join(first, F.col("place.number") == first["number"], "left_semi").select("doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

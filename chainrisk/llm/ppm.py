@@ -1,17 +1,16 @@
 """Scores texts with a pretrained byte model (prediction by partial matching) and a word baseline.
 
-The byte model is a trie of contexts of up to five bytes, counted over all training texts. A byte not
-yet seen in a context is reached by escapes to shorter contexts, in which the bytes of the longer
-one are excluded. Contexts that hold too small a share of the corpus are left out, which bounds the
-trie, so it can be broadcast whatever the corpus. Counts of words have no such bound: they are
-summed in hash buckets and sent back to the batches of texts that need them.
+The byte model counts which bytes follow each context of up to five bytes, over all training texts. A
+byte not yet seen in a context is reached by escapes to shorter contexts, in which the bytes of the
+longer one are excluded. So the chance of a byte depends on itself and the five bytes before it: on a
+string of six. Counts of strings and of words grow with the corpus. Both are summed in hash buckets
+and sent back to the batches of texts that need them.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,18 +22,12 @@ from pyspark.sql import functions as F
 from chainrisk.llm.storage import settle
 
 ORDER = 5  # longest context in bytes
-LEAST_SHARE = 1 / 16_384  # of all training bytes that must follow a context for it to be kept
 BLOCK = 1 << 21  # bytes worked on at once
-STRIDE = 512  # bytes that a pass over many pieces of text at once reads in each
+LISTS_AT_ONCE = 32  # lists of strings summed at once
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 END = b""  # the end of a text, counted as a word
 
 
-def joined_texts(texts: list[bytes]) -> np.ndarray:
-    """The texts in a row, each after ``ORDER`` zero bytes that serve as the context of its start."""
-    pad = bytes(ORDER)
-    return np.frombuffer(b"".join(part for text in texts for part in (pad, text)), dtype=np.uint8)
-
-
 def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``BLOCK`` bytes together."""
     at = size = 0
@@ -45,110 +38,123 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
             at, size = end, 0
 
 
-def count_contexts(texts: DataFrame) -> pd.DataFrame:
-    """How often each byte follows each context kept, in the column ``text``.
+def strings_at_every_byte(texts: list[bytes]) -> np.ndarray:
+    """Each byte of the texts and the ``ORDER`` bytes before it as one number; zeros precede a text.
 
-    A context is kept if at least ``LEAST_SHARE`` of all bytes follow it. So there are at most
-    1 / ``LEAST_SHARE`` of each length, however large the corpus.
+    The nearest byte before it comes first and the byte itself last, so that sorting brings together
+    the strings that share a context, whatever its length.
     """
+    pad = bytes(ORDER)
+    joined = np.frombuffer(b"".join(part for text in texts for part in (pad, text)), dtype=np.uint8).astype(np.uint64)
+    strings = joined.copy()
+    for back in range(1, ORDER + 1):
+        strings[back:] |= joined[:-back] << np.uint64(8 * (ORDER + 1 - back))
+    starts = np.cumsum([0, *(len(text) + ORDER for text in texts[:-1])])
+    own = np.ones(len(joined), dtype=bool)
+    own[(starts[:, None] + np.arange(ORDER)).ravel()] = False
+    return strings[own]
+
+
+def summed(strings: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct strings of several lists, sorted, and the sums of their counts."""
+    distinct, place = np.unique(np.concatenate(strings), return_inverse=True)
+    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
+def count_strings(texts: list[bytes], trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct strings of all texts, sorted, and how often each occurs in the ``trained`` ones."""
+    found, counts = [], []
+    for i, j in blocks(texts):
+        learned = np.repeat(trained[i:j], [len(text) for text in texts[i:j]]).astype(np.uint64)
+        marked, n = np.unique(strings_at_every_byte(texts[i:j]) << np.uint64(1) | learned, return_counts=True)
+        found.append(marked >> np.uint64(1))
+        counts.append(np.where(marked & np.uint64(1), n, 0))
+    return summed(found, counts)
+
+
+def lengthen(chances: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Chances of bytes after longer contexts, from those after contexts one byte shorter.
+
+    There is an entry for each string: the number of its context, its last byte and its count. The weight
+    of an escape is the number of different bytes seen. Bytes seen in a context are excluded from the
+    shorter one, and its other chances are scaled up to one; UTF-8 never uses all 256 bytes, so some are left.
+    """
+    _, first, which = np.unique(context * 256 + byte, return_index=True, return_inverse=True)
+    seen = np.bincount(which, n, len(first))
+    owner = context[first]
+    total, distinct = np.bincount(owner, seen), np.bincount(owner, seen > 0)
+    excluded = np.bincount(owner, np.where(seen > 0, chances[first], 0))
+    escaped = chances * (distinct / (1 - excluded))[context]
+    longer = np.where(seen[which] > 0, seen[which], escaped) / np.maximum(total + distinct, 1)[context]
+    return np.where(total[context] > 0, longer, chances)
+
+
+def short_chances(pairs: np.ndarray) -> np.ndarray:
+    """Chance of each byte after each single byte, from the counts of all 65,536 pairs."""
+    before, byte = np.divmod(np.arange(1 << 16), 256)
+    chances = np.full(1 << 16, 1 / 256)
+    for context in (np.zeros_like(before), before):
+        chances = lengthen(chances, context, byte, pairs)
+    return chances
+
+
+def pair_of(strings: np.ndarray) -> np.ndarray:
+    """The last two bytes of each string's text."""
+    return (strings >> np.uint64(8 * ORDER) << np.uint64(8) | strings & np.uint64(255)).astype(np.int64)
 
-    def counts(batches):
-        for batch in batches:
-            raw = [text.encode("utf-8") for text in batch["text"]]
-            for i, j in blocks(raw):
-                joined = joined_texts(raw[i:j])
-                grams = np.zeros(len(joined) - ORDER, dtype=np.int64)
-                for back in range(ORDER + 1):
-                    grams |= joined[ORDER - back : len(joined) - back].astype(np.int64) << 8 * back
-                ends = np.cumsum([len(text) + ORDER for text in raw[i:j]])[:-1]
-                own = np.ones(len(grams), dtype=bool)
-                own[(ends[:, None] + np.arange(-ORDER, 0)).ravel()] = False
-                found, n = np.unique(grams[own], return_counts=True)
-                yield pd.DataFrame({"gram": found, "n": n})
-
-    grams = settle(texts.mapInPandas(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = []
-    for order in range(ORDER + 1):
-        cut = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("gram", 8)
-        kept = cut.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= total * LEAST_SHARE)
-        parts.append(
-            cut.withColumn("context", context)
-            .join(F.broadcast(kept), "context")
-            .select(F.lit(order).alias("order"), "context", F.col("gram").bitwiseAND(255).alias("byte"), "n")
-        )
-    return reduce(DataFrame.union, parts).toPandas()
-
-
-class ContextTrie:
-    """The contexts kept, as a machine that reads bytes: from each context, every byte's chance and the next context."""
-
-    def __init__(self, counted: pd.DataFrame):
-        seen = np.unique(counted["byte"]).astype(np.int64)
-        # Bytes never seen are alike everywhere and share the last class.
-        self.classes = len(seen) + 1
-        self.byte_class = np.full(256, len(seen), dtype=np.int32)
-        self.byte_class[seen] = np.arange(len(seen))
-        logs, nexts, first = [], [], 0
-        chances = np.full((1, self.classes), 1 / 256)
-        contexts = [np.unique(counted.loc[counted["order"] == order, "context"].to_numpy()) for order in range(ORDER + 1)]
-        contexts[0] = np.zeros(1, dtype=np.int64)
-        for order, codes in enumerate(contexts):
-            if not len(codes):
-                break
-            rows = counted[counted["order"] == order]
-            n = np.zeros((len(codes), self.classes), dtype=np.float32)
-            n[np.searchsorted(codes, rows["context"]), self.byte_class[rows["byte"]]] = rows["n"]
-            shorter = np.searchsorted(contexts[max(order - 1, 0)], codes & ((1 << 8 * max(order - 1, 0)) - 1))
-            chances = self._chances(n, chances[shorter])
-            logs.append(np.log10(chances))
-            step = nexts[-1][shorter] if order else np.zeros((1, self.classes), dtype=np.int32)
-            nexts.append(step.copy())
-            first += len(codes)
-            if order < ORDER and len(contexts[order + 1]):
-                longer = contexts[order + 1]
-                prefix = np.searchsorted(codes, longer >> 8).clip(max=len(codes) - 1)
-                known = codes[prefix] == longer >> 8
-                nexts[-1][prefix[known], self.byte_class[longer[known] & 255]] = first + np.flatnonzero(known)
-        self.log10 = np.concatenate(logs).ravel()
-        self.next = (np.concatenate(nexts) * self.classes).astype(np.int32).ravel()
-
-    def _chances(self, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Chances of each class of bytes from its counts, and from those in the next shorter context.
-
-        The weight of an escape is the number of different bytes seen. Bytes seen here are excluded
-        from the shorter context, and its other chances are scaled up to one.
-        """
-        total, distinct = n.sum(axis=1, keepdims=True), (n > 0).sum(axis=1, keepdims=True)
-        rest = np.where(n > 0, 0, shorter)
-        left = rest[:, :-1].sum(axis=1, keepdims=True) + rest[:, -1:] * (257 - self.classes)
-        escape = np.where(left > 0, np.maximum(distinct, total == 0), 0)
-        return ((n + escape * rest / np.where(left > 0, left, 1)) / (total + escape)).astype(np.float32)
-
-    def score(self, texts: list[str]) -> np.ndarray:
-        """log10 probability of each text."""
-        raw = [text.encode("utf-8") for text in texts]
-        return np.concatenate([self._score(raw[i:j]) for i, j in blocks(raw)] or [np.zeros(0)])
-
-    def _score(self, texts: list[bytes]) -> np.ndarray:
-        # A context has at most ORDER bytes, so reading can start anywhere that many bytes ahead.
-        joined = self.byte_class[joined_texts(texts)]
-        rows = -(-len(joined) // STRIDE)
-        ahead = np.concatenate([np.zeros(ORDER, dtype=np.int32), joined, np.zeros(STRIDE, dtype=np.int32)])
-        state = np.zeros(rows, dtype=np.int32)
-        for at in range(ORDER):
-            state = self.next[state + ahead[at::STRIDE][:rows]]
-        columns = np.ascontiguousarray(ahead[ORDER : ORDER + rows * STRIDE].reshape(rows, STRIDE).T)
-        found = np.empty(columns.shape, dtype=np.float32)
-        for at, column in enumerate(columns):
-            place = state + column
-            found[at] = self.log10[place]
-            state = self.next[place]
-        by_byte = found.T.ravel()[: len(joined)].astype(np.float64)
-        first = np.cumsum([0, *(len(text) + ORDER for text in texts[:-1])])
-        by_byte[(first[:, None] + np.arange(ORDER)).ravel()] = 0
-        return np.add.reduceat(by_byte, first)
+
+def string_chances(strings: np.ndarray, n: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """Chance of the last byte of each string after the others.
+
+    ``strings`` are sorted and hold all that share the two bytes before the last one.
+    """
+    byte, chances = (strings & np.uint64(255)).astype(np.int64), short[pair_of(strings)]
+    for order in range(2, ORDER + 1):
+        contexts = strings >> np.uint64(8 * (ORDER + 1 - order))
+        chances = lengthen(chances, np.cumsum(np.diff(contexts, prepend=contexts[:1]) != 0), byte, n)
+    return chances
+
+
+def sum_by_text(texts: list[bytes], strings: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Sum of the ``logs`` of all strings in each text; ``strings`` are sorted."""
+    sums = []
+    for i, j in blocks(texts):
+        wanted = strings_at_every_byte(texts[i:j])
+        by_byte = np.empty(len(wanted))
+        # A string of six bytes and its place among 65,536 fit one number, so a plain sort groups equal ones.
+        for at in range(0, len(wanted), 1 << 16):
+            part = wanted[at : at + (1 << 16)]
+            ranked = np.sort(part << np.uint64(16) | np.arange(len(part), dtype=np.uint64))
+            found = ranked >> np.uint64(16)
+            new = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            values = logs[np.searchsorted(strings, found[new])]
+            by_byte[at + (ranked & np.uint64(0xFFFF)).astype(np.int64)] = np.repeat(values, np.diff(new, append=len(found)))
+        sums.append(np.bincount(np.repeat(np.arange(j - i), [len(text) for text in texts[i:j]]), by_byte, j - i))
+    return np.concatenate(sums)
+
+
+def number_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Sorted hashes of the distinct words, the place in them of each word of each text, and words per text."""
+    numbers: dict[bytes, int] = {}
+    flat, n_tokens = [], []
+    for text in texts:
+        words = text.lower().split()
+        words.append(END)
+        n_tokens.append(len(words))
+        flat.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.uint32))
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word in numbers], dtype=np.uint64)
+    order = np.argsort(hashes)
+    rank = np.empty(len(order), dtype=np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    return hashes[order], rank[np.concatenate(flat)], n_tokens
+
+
+def packed(strings: np.ndarray) -> bytes:
+    return zlib.compress(np.diff(strings, prepend=np.uint64(0)).tobytes(), 1)
+
+
+def unpacked(strings: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(strings), dtype=np.uint64), dtype=np.uint64)
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,105 +169,123 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), held_out.alias("held_out")
     )
-    model = spark.sparkContext.broadcast(ContextTrie(count_contexts(texts.where("NOT held_out").select("text"))))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def number_words(batches):
-        """For each batch: its texts with their words' numbers, and the words' hashes by bucket."""
+    def count(batches):
+        """For each batch: its texts, and by bucket its words' hashes, its strings and the counts of both."""
         for at, batch in enumerate(batches):
-            numbers: dict[bytes, int] = {}
-            flat, n_tokens = [], []
-            for text in batch["text"]:
-                words = text.encode("utf-8").lower().split()
-                words.append(END)
-                n_tokens.append(len(words))
-                flat.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.uint32))
-            hashes = np.array([xxhash.xxh64_intdigest(word) for word in numbers], dtype=np.uint64)
-            order = np.argsort(hashes)
-            rank = np.empty(len(order), dtype=np.uint32)
-            rank[order] = np.arange(len(order), dtype=np.uint32)
-            flat = rank[np.concatenate(flat)]
-            trained = np.repeat(~batch["held_out"].to_numpy(dtype=bool), n_tokens)
-            n = np.bincount(flat[trained], minlength=len(order))
-            hashes = hashes[order]
+            raw = [text.encode("utf-8") for text in batch["text"]]
+            trained = ~batch["held_out"].to_numpy(dtype=bool)
+            hashes, flat, n_tokens = number_words(raw)
+            n = np.bincount(flat[np.repeat(trained, n_tokens)], minlength=len(hashes))
             cuts = np.searchsorted(hashes >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * (1 << 32) // buckets)
             cuts[-1] = len(hashes)
+            strings, often = count_strings(raw, trained)
+            mixed = (strings >> np.uint64(8 * (ORDER - 1))) * MIXER >> np.uint64(32)
+            bucket = (mixed * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            strings, often = strings[order], often[order]
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             base = {"chunk": TaskContext.get().partitionId() << 32 | at}
-            docs_of = {
-                "doc_id": batch["doc_id"],
-                "held_out": batch["held_out"],
-                "n_tokens": n_tokens,
-                "score": model.value.score(batch["text"].tolist()),
-            }
+            docs_of = {"doc_id": batch["doc_id"], "held_out": batch["held_out"]}
             rows = [
-                base | {"bucket": b, "hashes": hashes[i:j].tobytes(), "counts": n[i:j].tobytes()}
-                for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:]))
-                if j > i
+                base
+                | {"bucket": b, "hashes": hashes[i:j].tobytes(), "counts": n[i:j].tobytes()}
+                | {"strings": packed(strings[k:m]), "often": zlib.compress(often[k:m].tobytes(), 1)}
+                for b, (i, j, k, m) in enumerate(zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:]))
+                if j > i or m > k
             ]
-            yield pd.DataFrame(docs_of | base | {"words": _slices(flat, n_tokens)})
+            yield pd.DataFrame(docs_of | base | {"text": [zlib.compress(text, 1) for text in raw]})
             yield pd.DataFrame(rows)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    columns = ["doc_id", "held_out", "n_tokens", "score", "words", "chunk", "bucket", "hashes", "counts"]
+    columns = ["doc_id", "held_out", "text", "chunk", "bucket", "hashes", "counts", "strings", "often"]
     schema = (
-        f"doc_id {id_type}, held_out boolean, n_tokens long, score double, words binary, "
-        "chunk long, bucket int, hashes binary, counts binary"
+        f"doc_id {id_type}, held_out boolean, text binary, "
+        "chunk long, bucket int, hashes binary, counts binary, strings binary, often binary"
     )
 
-    def numbered(batches):
-        for part in number_words(batches):
+    def counted(batches):
+        for part in count(batches):
             part = part.reindex(columns=columns)
-            yield part.astype({"n_tokens": "Int64", "bucket": "Int32", "held_out": "boolean"}).astype(
+            yield part.astype({"bucket": "Int32", "held_out": "boolean"}).astype(
                 {"doc_id": "Int64"} if id_type in ("bigint", "int") else {}
             )
 
-    parts = settle(texts.mapInPandas(numbered, schema))
+    parts = settle(texts.mapInPandas(counted, schema))
+
+    def count_pairs(batches):
+        pairs = np.zeros(1 << 16, dtype=np.int64)
+        for batch in batches:
+            for strings, often in zip(batch["strings"], batch["often"]):
+                n = np.frombuffer(zlib.decompress(often), dtype=np.int64)
+                pairs += np.bincount(pair_of(unpacked(strings)), n, 1 << 16).astype(np.int64)
+        used = np.flatnonzero(pairs)
+        yield pd.DataFrame({"pair": used, "n": pairs[used]})
+
+    by_bucket = parts.where("bucket IS NOT NULL").select("chunk", "bucket", "hashes", "counts", "strings", "often")
+    found = by_bucket.select("strings", "often").mapInPandas(count_pairs, "pair int, n long")
+    found = found.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(1 << 16, dtype=np.int64)
+    pairs[found["pair"]] = found["n"]
+    short = spark.sparkContext.broadcast(short_chances(pairs))
 
     def total_counts(group: pd.DataFrame) -> pd.DataFrame:
-        """Replaces each batch's word counts of one bucket by those of all batches."""
+        """Replaces each batch's counts of one bucket: of words by those of all batches, of strings by log10 chances."""
         hashes = np.frombuffer(b"".join(group["hashes"]), dtype=np.uint64)
         n = np.frombuffer(b"".join(group["counts"]), dtype=np.int64)
         distinct, place = np.unique(hashes, return_inverse=True)
         totals = np.bincount(place, n, len(distinct)).astype(np.int64)
         every = totals[place]
         ends = np.cumsum([len(h) // 8 for h in group["hashes"]])
+        strings, often = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        for at in range(0, len(group), LISTS_AT_ONCE):
+            some = group.iloc[at : at + LISTS_AT_ONCE]
+            strings, often = summed(
+                [strings, *map(unpacked, some["strings"])],
+                [often, *(np.frombuffer(zlib.decompress(x), dtype=np.int64) for x in some["often"])],
+            )
+        logs = np.log10(string_chances(strings, often, short.value)).astype(np.float32)
         return pd.DataFrame(
             {
                 "chunk": group["chunk"],
                 "bucket": group["bucket"],
                 "counts": [every[i:j].tobytes() for i, j in zip(np.append(0, ends[:-1]), ends)],
+                "strings": group["strings"],
+                "logs": [logs[np.searchsorted(strings, unpacked(x))].tobytes() for x in group["strings"]],
                 "tokens": np.append(totals.sum(), np.zeros(len(group) - 1, dtype=np.int64)),
                 "known": np.append((totals > 0).sum(), np.zeros(len(group) - 1, dtype=np.int64)),
             }
         )
 
     totals = settle(
-        parts.where("bucket IS NOT NULL")
-        .select("chunk", "bucket", "hashes", "counts")
-        .groupBy("bucket")
-        .applyInPandas(total_counts, "chunk long, bucket int, counts binary, tokens long, known long")
+        by_bucket.groupBy("bucket").applyInPandas(
+            total_counts, "chunk long, bucket int, counts binary, strings binary, logs binary, tokens long, known long"
+        )
     )
     train_tokens, known = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
 
-    def add_base(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        counts = np.frombuffer(b"".join(counts.sort_values("bucket")["counts"]), dtype=np.int64)
-        logs = np.log10((counts + 1) / (train_tokens + known + 1))
-        words = [np.frombuffer(zlib.decompress(w), dtype=np.uint32) for w in rows["words"]]
-        out = rows[["doc_id", "held_out", "n_tokens", "score"]]
-        return out.assign(
-            n_known=[int((counts[w] > 0).sum()) for w in words],
+    def add_scores(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        raw = [zlib.decompress(text) for text in rows["text"]]
+        counts = np.frombuffer(b"".join(sums.sort_values("bucket")["counts"]), dtype=np.int64)
+        word_logs = np.log10((counts + 1) / (train_tokens + known + 1))
+        _, flat, n_tokens = number_words(raw)
+        starts = np.cumsum([0, *n_tokens[:-1]])
+        strings = np.concatenate([unpacked(x) for x in sums["strings"]])
+        order = np.argsort(strings)
+        logs = np.frombuffer(b"".join(sums["logs"]), dtype=np.float32)
+        return rows[["doc_id", "held_out"]].assign(
+            n_tokens=n_tokens,
+            n_known=np.add.reduceat((counts > 0).astype(np.int64)[flat], starts),
             train_tokens=train_tokens,
-            base_score=[float(logs[w].sum()) for w in words],
+            base_score=np.add.reduceat(word_logs[flat], starts),
+            score=sum_by_text(raw, strings[order], logs[order]),
         )
 
     result = (
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double"
     )
-    scored = parts.where("bucket IS NULL").select("chunk", *columns[:5]).groupBy("chunk")
-    return scored.cogroup(totals.select("chunk", "bucket", "counts").groupBy("chunk")).applyInPandas(add_base, result)
-
-
-def _slices(flat: np.ndarray, lengths: list[int]) -> list[bytes]:
-    ends = np.cumsum(lengths)
-    return [zlib.compress(flat[end - n : end].tobytes(), 1) for n, end in zip(lengths, ends)]
+    scored = parts.where("bucket IS NULL").select("chunk", "doc_id", "held_out", "text").groupBy("chunk")
+    sums = totals.select("chunk", "bucket", "counts", "strings", "logs").groupBy("chunk")
+    return scored.cogroup(sums).applyInPandas(add_scores, result)

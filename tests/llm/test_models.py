@@ -119,19 +119,40 @@ def test_quality_rules(spark):
             assert r.kept
 
 
-def test_byte_model_is_a_distribution(spark):
-    texts = documents(spark, [prose(i, 200, 50) for i in range(40)] + ["éà"])
-    trie = ppm.ContextTrie(ppm.count_contexts(texts))
-    chances = 10.0 ** trie.log10.reshape(-1, trie.classes)
-    assert np.allclose(chances[:, :-1].sum(axis=1) + chances[:, -1] * (257 - trie.classes), 1, atol=1e-4)
-    long = prose(900, 400, 50)
-    state, slow = 0, 0.0
-    for byte in bytes(ppm.ORDER):
-        state = trie.next[state + trie.byte_class[byte]]
-    for byte in long.encode():
-        slow += trie.log10[state + trie.byte_class[byte]]
-        state = trie.next[state + trie.byte_class[byte]]
-    assert trie.score(["", long, "x"])[:2] == pytest.approx([0, slow], rel=1e-5)
+def slow_chance(counts: dict[bytes, Counter], context: bytes, byte: int) -> float:
+    """Prediction by partial matching, one context after the other from the longest."""
+
+    def chances(context: bytes | None) -> list[float]:
+        if context is None:
+            return [1 / 256] * 256
+        shorter = chances(context[1:] if context else None)
+        seen = counts.get(context)
+        if not seen:
+            return shorter
+        left = sum(p for b, p in enumerate(shorter) if b not in seen)
+        weight = seen.total() + len(seen)
+        return [seen[b] / weight if b in seen else len(seen) / weight * p / left for b, p in enumerate(shorter)]
+
+    found = chances(context)
+    assert sum(found) == pytest.approx(1)
+    return found[byte]
+
+
+def test_byte_model_learns_every_context(spark):
+    """A rare text among many others is scored from its own long contexts, like any other."""
+    texts = ["", None, "éà", "zqxj vkzq"] + [prose(i, 200, 50) for i in range(100)] + ["zqxj vkzq!", "w1 \x00漢", "w12 w1"]
+    held = len(texts) - 3
+    counts: dict[bytes, Counter] = {}
+    for text in texts[:held]:
+        raw = bytes(ppm.ORDER) + (text or "").encode()
+        for at in range(ppm.ORDER, len(raw)):
+            for order in range(ppm.ORDER + 1):
+                counts.setdefault(raw[at - order : at], Counter())[raw[at]] += 1
+    rows = {r.doc_id: r.score for r in ppm.score_texts(documents(spark, texts), F.col("doc_id") >= held).collect()}
+    for i in [0, 1, 2, 3, held, held + 1, held + 2]:
+        raw = bytes(ppm.ORDER) + (texts[i] or "").encode()
+        slow = sum(math.log10(slow_chance(counts, raw[at - ppm.ORDER : at], raw[at])) for at in range(ppm.ORDER, len(raw)))
+        assert rows[i] == pytest.approx(slow, rel=1e-5)
 
 
 def test_text_scores(spark):

@@ -5,6 +5,10 @@ the same place. Anchors that occur once are sorted out by their hashes alone. Th
 the others is cut out and grouped by anchor, so that each group has every occurrence of its
 passages and a suffix array of it is small. A scan of the array's common-prefix intervals with a
 stack finds the maximal repeats: those whose occurrences differ in the byte before them.
+
+Where a passage that very many documents hold begins or ends, the text around its anchors differs in
+each. Such crowded anchors would outgrow a suffix array. The strings of the wanted length around them are
+grouped by their own text instead, which spreads them over all groups.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from chainrisk.llm.storage import settle
 PIECE = 20  # bytes of an anchor
 BLOCK = 1 << 20  # bytes of text worked on at once
 PASSAGES_AT_ONCE = 100_000
-PASSAGES_SORTED = 1 << 14  # in one suffix array, and the rest of the last anchor
+PASSAGES_SORTED = 1 << 14  # in one suffix array, and the rest of the last anchor, which has no more either
+FEW = 16  # texts around an anchor in a batch that are counted without comparing them
 NO_ID = -(1 << 63)
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,8 +88,18 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
         at = end
 
 
+def short_codes(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash in the upper half, and the lower half of the hash."""
+    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return bucket << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+
+
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Places of anchors whose hash occurs in more than one document: doc_id and an array of places."""
+    """Places of anchors whose hash occurs in more than one document: doc_id and an array of places.
+
+    The row without a doc_id has the crowded anchors instead, as ``short_codes``: those with over
+    ``PASSAGES_SORTED`` different texts around them, summed over the batches.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(batches):
@@ -94,17 +109,24 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             found = list(anchors(texts, length))
             if not found:
                 continue
-            own, hashes, places = (np.concatenate([x[i] for x in found]) for i in range(3))
+            own, hashes, places, low, high = (np.concatenate([x[i] for x in found]) for i in range(5))
             order = np.argsort(hashes)
-            own, hashes, places = own[order], hashes[order], places[order]
+            own, hashes, places, low, high = (x[order] for x in (own, hashes, places, low, high))
             new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
             held = ids[own]
             shared = np.minimum.reduceat(held, new) != np.maximum.reduceat(held, new)
             # What documents share here is settled here; one entry tells the other batches.
-            settled = np.repeat(shared, np.diff(new, append=len(hashes)))
+            count = np.diff(new, append=len(hashes))
+            settled = np.repeat(shared, count)
+            # That entry has the number of different texts around the anchor, below zero, as its place.
+            around = count.copy()
+            for k in np.flatnonzero(shared & (count > FEW)).tolist():
+                rows = slice(new[k], new[k] + count[k])
+                spots = zip(own[rows].tolist(), low[rows].tolist(), high[rows].tolist())
+                around[k] = len({texts[i][start : end + length] for i, start, end in spots})
             sent = ~settled
             sent[new] = True
-            bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            bucket = (short_codes(hashes, buckets) >> np.uint64(32)).astype(np.int64)
 
             def by_bucket(rows: np.ndarray) -> list[np.ndarray]:
                 order = np.flatnonzero(rows)
@@ -116,7 +138,7 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
                 return zlib.compress(np.diff(ids[own[rows]], prepend=0).tobytes(), 1)
 
             open_parts, settled_parts = by_bucket(sent), by_bucket(settled)
-            open_places = np.where(settled, -1, places).astype(np.int32)
+            open_places = np.where(settled, -np.repeat(around, count), places).astype(np.int32)
             yield pd.DataFrame(
                 {
                     "bucket": np.arange(buckets),
@@ -137,7 +159,11 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         ids = unpacked(group["ids"])
         order = np.argsort(hashes)
         new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
+        crowded = np.zeros(0, dtype=np.uint64)
         if len(new):
+            around = np.add.reduceat(np.where(places < 0, -places.astype(np.int64), 1)[order], new)
+            bucket = np.uint64(group["bucket"].iloc[0]) << np.uint64(32)
+            crowded = hashes[order[new[around > PASSAGES_SORTED]]] | bucket
             held = ids[order]
             shared = np.minimum.reduceat(held, new) != np.maximum.reduceat(held, new)
             order = order[np.repeat(shared, np.diff(new, append=len(hashes)))]
@@ -148,7 +174,12 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         ids, places = ids[order], places[order]
         new = np.flatnonzero(np.append(True, np.diff(ids) != 0)[: len(ids)])
         ends = np.append(new[1:], len(ids))
-        return pd.DataFrame({"doc_id": ids[new], "places": [places[i:j].tobytes() for i, j in zip(new, ends)]})
+        found = [places[i:j].tobytes() for i, j in zip(new, ends)]
+        held = pd.array(ids[new], dtype="Int64")
+        if len(crowded):
+            found.append(crowded.tobytes())
+            held = pd.array([*held, None], dtype="Int64")
+        return pd.DataFrame({"doc_id": held, "places": found})
 
     parts = docs.mapInPandas(
         emit, "bucket int, hashes binary, ids binary, places binary, settled_ids binary, settled_places binary"
@@ -237,9 +268,15 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     copied = copies.groupBy("doc_id").agg(F.collect_set("text_crc").alias("copied"))
     candidates = settle(repeated_anchors(docs, length).join(copied, "doc_id", "left"))
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At most one in PASSAGES_SORTED anchors of the corpus is crowded.
+    lists = [codes for row in candidates.where("doc_id IS NULL").select("places").collect() for codes in row["places"]]
+    crowded = docs.sparkSession.sparkContext.broadcast(np.unique(np.frombuffer(b"".join(lists), dtype=np.uint64)))
 
     def passages(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
-        """The text around each repeated anchor: its row in the batch, its start, the anchor's hash and itself."""
+        """The text around each repeated anchor: its row in the batch, its start, the anchor's hash and itself.
+
+        Around a crowded anchor these are all strings of ``length`` bytes, each with its own hash.
+        """
         texts, wanted = [], []
         for i, (text, places, copied) in enumerate(zip(batch["text"], batch["places"], batch["copied"])):
             raw = text.encode("utf-8")
@@ -249,10 +286,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         code = np.concatenate(wanted) if wanted else np.zeros(0, dtype=np.int64)
         for own, hashes, at, low, high in anchors(texts, length):
             rows = np.flatnonzero(np.isin(at + (own << 32), code, assume_unique=True))
-            for i, start, end, anchor in zip(
-                own[rows].tolist(), low[rows].tolist(), high[rows].tolist(), hashes[rows].view(np.int64).tolist()
+            dense = np.isin(short_codes(hashes[rows], groups), crowded.value)
+            for i, start, end, anchor, split in zip(
+                own[rows].tolist(), low[rows].tolist(), high[rows].tolist(), hashes[rows].view(np.int64).tolist(), dense.tolist()
             ):
-                yield i, start, anchor, texts[i][start : end + length]
+                if split:
+                    for at in range(start, end + 1):
+                        string = texts[i][at : at + length]
+                        yield i, at, xxhash.xxh3_64_intdigest(string) - (1 << 63), string
+                else:
+                    yield i, start, anchor, texts[i][start : end + length]
 
     def locate(batches):
         for batch in batches:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from chainrisk.llm import suffix_dedup
 from chainrisk.llm.suffix_dedup import drop_repeated_passages, maximal_repeats
 from tests.llm.helpers import documents, odd_texts, prose
 
@@ -53,6 +54,25 @@ def test_repeated_passages(spark, batch):
     assert got == expected
 
 
+@pytest.mark.parametrize("batch", [7, 10_000])
+def test_passages_with_crowded_ends(spark, monkeypatch, batch):
+    """Very many documents hold one passage between texts of their own; no group gets all of them."""
+    monkeypatch.setattr(suffix_dedup, "PASSAGES_SORTED", 30)
+    monkeypatch.setattr(suffix_dedup, "FEW", 2)
+    shared = prose(5, 60)
+    texts = [prose(100 + i, 12) + shared[i % 3 :] + prose(500 + i // 2, 12) for i in range(150)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        crowded = suffix_dedup.repeated_anchors(docs, 50).where("doc_id IS NULL").collect()
+        rows = drop_repeated_passages(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert crowded
+    got = {r.doc_id: (r.passages.n_bytes, r.passages.n_removed, r.passages.n_spans, bytes(r.passages.kept)) for r in rows}
+    assert got == slow_passages(texts, 50)
+
+
 def test_passages_without_ids_or_rows(spark):
     text = prose(1, 30)
     rows = drop_repeated_passages(documents(spark, [text] * 4, ids=[None, None, 7, 7])).collect()

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from chainrisk.llm.bpe import encode_digests
 from chainrisk.llm.exact_dedup import exact_duplicates
+from chainrisk.llm.fill_in_middle import fill_in_middle, restore_texts
 from chainrisk.llm.language import identify_language
 from chainrisk.llm.line_dedup import drop_repeated_lines
 from chainrisk.llm.packing import pack_documents
 from chainrisk.llm.ppm import score_texts
 from chainrisk.llm.quality_rules import quality_rules
+from chainrisk.llm.resampling import resample
 from chainrisk.llm.rule_ensemble import score_quality
+from chainrisk.llm.secrets import find_secrets, listed
 from chainrisk.llm.simhash import near_duplicates
 from chainrisk.llm.storage import read_table
 from chainrisk.llm.suffix_dedup import drop_repeated_passages
@@ -81,3 +84,26 @@ def identify_language_job(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     found = identify_language(documents, fold(4) != 2, vocabulary("piece_bpe_32k.model"))
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def resample_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    return resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def find_secrets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the number of spans of each rule, a digest of these spans, and all spans as text."""
+    secrets = F.col("secrets")
+    base = F.filter(secrets, lambda s: s["kind"] < 3)
+    counts = [
+        F.size(F.filter(secrets, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(name)
+        for kind, name in enumerate(["n_assign", "n_access", "n_hex"])
+    ]
+    found = find_secrets(read_table(spark, root, "documents"))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(secrets).alias("spans"))
+
+
+def fill_in_middle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rearranges every text, restores it from the result, and returns digests of both."""
+    moved = fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    restored = restore_texts(moved.withColumn("output_sha256", F.sha2("text", 256)))
+    return restored.select("doc_id", "cuts.*", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))

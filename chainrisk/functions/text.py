@@ -13,17 +13,40 @@ from pyspark.sql import functions as F
 from chainrisk.functions.units import col
 
 
+def hash_key(c: str | Column) -> Column:
+    """A hash as tables written by different services share it: without surrounding white space, lower-cased."""
+    return F.lower(F.trim(col(c), F.lit(" \t\n\v\f\r")))
+
+
+# Control, format, private and unassigned characters, and separators other than the blank.
+UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+
+
+def _code(character: Column) -> Column:
+    """The hexadecimal escape of one character, as short as its code allows."""
+    code = F.ascii(character)
+    digits = F.lower(F.hex(code))
+    return (
+        F.when(code < 256, F.concat(F.lit("\\x"), F.lpad(digits, 2, "0")))
+        .when(code < 65536, F.concat(F.lit("\\u"), F.lpad(digits, 4, "0")))
+        .otherwise(F.concat(F.lit("\\U"), F.lpad(digits, 8, "0")))
+    )
+
+
 def python_str_literal(c: str | Column) -> Column:
     """A string as Python's ``repr`` writes it.
 
     Single quotes, unless the text holds a single quote and no double quote. Backslashes and the
-    chosen quote are escaped, and so are newline, carriage return and tab.
+    chosen quote are escaped, and so are newline, carriage return, tab and all other characters that
+    cannot be printed.
     """
     c = col(c)
     esc = F.regexp_replace(c, r"\\", r"\\\\")
     esc = F.regexp_replace(esc, "\n", r"\\n")
     esc = F.regexp_replace(esc, "\r", r"\\r")
     esc = F.regexp_replace(esc, "\t", r"\\t")
+    codes = F.array_join(F.transform(F.split(esc, ""), lambda x: F.when(x.rlike(UNPRINTABLE), _code(x)).otherwise(x)), "")
+    esc = F.when(esc.rlike(UNPRINTABLE), codes).otherwise(esc)
     has_single = F.instr(c, "'") > 0
     has_double = F.instr(c, '"') > 0
     use_double = has_single & ~has_double

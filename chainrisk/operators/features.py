@@ -30,6 +30,7 @@ from chainrisk.functions.units import (
     wei_to_eth,
     wei_to_gwei,
 )
+from chainrisk.operators.skew import hot_keys, hot_split_left_join
 from chainrisk.schemas import FEATURE_COLUMNS, NETWORK_PROFILE_COLUMNS
 
 
@@ -192,33 +193,7 @@ def network_profile(txs: DataFrame, window_hours: int = FEATURE_WINDOW_HOURS) ->
     ).select(*NETWORK_PROFILE_COLUMNS)
 
 
-MAX_HOT_KEYS = 1000
-
-
-def hot_split_left_join(rows: DataFrame, row_key: str, lookup: DataFrame, key: str,
-                        max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """Left join of ``rows`` to a one-row-per-key ``lookup`` that spreads hot keys, in one shuffle join.
-
-    A key is hot when it has over ``1 / max_hot`` of the rows, so there are at most ``max_hot``; a
-    sketch over the rows names them. Their lookup rows are broadcast, and in the shuffle join
-    that all rows take, rows with a hot or null key go by a hash of their own instead. An exchange
-    wallet sending a third of all rows therefore never lands in a single join task.
-    """
-    top = rows.groupBy(F.lit("all").alias("_all")).agg(
-        F.expr(f"approx_top_k(`{row_key}`, {max_hot}, {8 * max_hot})").alias("_top"), F.count(F.lit(1)).alias("_n"))
-    hot_keys = top.select(F.explode("_top").alias("_t"), "_n").where(
-        F.col("_t.count") * max_hot > F.col("_n")).select(F.col("_t.item").alias("_hot_key"))
-    payload = [c for c in lookup.columns if c != key]
-    hot = lookup.join(F.broadcast(hot_keys), F.col(key) == F.col("_hot_key"), "left_semi").select(
-        F.col(key).alias("_hot_key"), *[F.col(c).alias(f"_hot_{c}") for c in payload])
-    own_hash = F.concat(F.lit("#"), F.xxhash64(*[F.col(c) for c in rows.columns]))
-    marked = rows.join(F.broadcast(hot), F.col(row_key) == F.col("_hot_key"), "left").withColumn(
-        "_join_key", F.when(F.col("_hot_key").isNull() & F.col(row_key).isNotNull(), F.col(row_key)).otherwise(own_hash))
-    return marked.join(lookup, F.col("_join_key") == F.col(key), "left").select(
-        *rows.columns, *[F.coalesce(f"_hot_{c}", c).alias(c) for c in payload])
-
-
-def join_sender(features: DataFrame, senders: DataFrame) -> DataFrame:
+def join_sender(features: DataFrame, senders: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
     """Left equi-join of the sender's sent-side profile; 0 when the sender is unknown."""
     s = senders.select(
         F.col("address").alias("_s_address"),
@@ -229,19 +204,19 @@ def join_sender(features: DataFrame, senders: DataFrame) -> DataFrame:
         ((F.col("last_transaction_time") - F.col("first_transaction_time")).cast("double") / 3600.0)
         .alias("sender_account_age_hours"),
     )
-    j = hot_split_left_join(features, "from_address", s, "_s_address")
+    j = hot_split_left_join(features, "from_address", s, "_s_address", hot)
     return j.fillna(0, subset=["sender_total_sent", "sender_transaction_count", "sender_avg_transaction_value",
                                "sender_unique_recipients", "sender_account_age_hours"])
 
 
-def join_receiver(features: DataFrame, receivers: DataFrame) -> DataFrame:
+def join_receiver(features: DataFrame, receivers: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
     """Left equi-join of the receiver's received-side profile; 0 when unknown."""
     r = receivers.select(
         F.col("address").alias("_r_address"),
         F.col("total_received").alias("receiver_total_received"),
         F.col("unique_senders_count").alias("receiver_unique_senders"),
     )
-    j = hot_split_left_join(features, "to_address", r, "_r_address")
+    j = hot_split_left_join(features, "to_address", r, "_r_address", hot)
     return j.fillna(0, subset=["receiver_total_received", "receiver_unique_senders"])
 
 
@@ -283,8 +258,9 @@ def with_risk_score(features: DataFrame, weights=rules.RISK_RULE_WEIGHTS) -> Dat
 def features_with_context(base: DataFrame, senders: DataFrame, receivers: DataFrame, network: DataFrame,
                           window_hours: int = FEATURE_WINDOW_HOURS, extra: Sequence[str] = ()) -> DataFrame:
     """Per-row features joined to address and network context, ratios and score, in table order."""
-    f = join_sender(base, senders)
-    f = join_receiver(f, receivers)
+    hot_senders, hot_receivers = hot_keys(base, ["from_address", "to_address"])
+    f = join_sender(base, senders, hot_senders)
+    f = join_receiver(f, receivers, hot_receivers)
     f = join_network(f, network)
     f = anomaly_ratios(f, window_hours)
     f = with_risk_score(f)

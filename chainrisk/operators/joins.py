@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainrisk.functions.units import wei_to_eth
-from chainrisk.operators.features import hot_split_left_join
+from chainrisk.operators.skew import hot_keys, hot_split_left_join
 from chainrisk.operators.validation import latest_per_key
 
 
@@ -52,8 +52,10 @@ def join_balances(txs: DataFrame, balances: DataFrame) -> DataFrame:
     snap = latest_balances(balances).select("address", wei_to_eth("balance").alias("eth"))
     s = snap.select(F.col("address").alias("_s_addr"), F.col("eth").alias("sender_balance"))
     r = snap.select(F.col("address").alias("_r_addr"), F.col("eth").alias("receiver_balance"))
-    j = hot_split_left_join(txs.select("hash", "from_address", "to_address"), "from_address", s, "_s_addr")
-    j = hot_split_left_join(j, "to_address", r, "_r_addr")
+    rows = txs.select("hash", "from_address", "to_address")
+    hot_senders, hot_receivers = hot_keys(rows, ["from_address", "to_address"])
+    j = hot_split_left_join(rows, "from_address", s, "_s_addr", hot_senders)
+    j = hot_split_left_join(j, "to_address", r, "_r_addr", hot_receivers)
     return j.select(
         F.col("hash").alias("transaction_hash"),
         "from_address",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainrisk.functions.text import hash_key
 from chainrisk.functions.units import utc_date
 from chainrisk.operators.scoring import is_flagged, risk_level, served_score, unique_events
 from chainrisk.operators.validation import latest_per_key
@@ -39,7 +40,7 @@ def confusion_figures(tp: Column, fp: Column, tn: Column, fn: Column) -> list[Co
 def latest_verdicts(reports: DataFrame) -> DataFrame:
     """Truth per normalized hash (trimmed, lower-case): the label of the latest report."""
     r = reports.select(
-        F.lower(F.trim(F.col("transaction_hash"), F.lit(" \t\n\v\f\r"))).alias("hash_key"), "reported_at", "report_id", "label",
+        hash_key("transaction_hash").alias("hash_key"), "reported_at", "report_id", "label",
     )
     return latest_per_key(r, "hash_key", ["reported_at", "report_id"]).select(
         "hash_key", F.col("label").alias("truth")

@@ -91,7 +91,7 @@ def context_free_features(normalized: DataFrame, usd_per_eth: float = USD_PER_ET
         gas.alias("gas_used"),
         F.when(F.col("input").isNotNull(), contract).alias("is_contract_interaction"),
         F.when(gas.isNull() | amount.isNull(), F.lit(None).cast("double"))
-        .when(gas > 0, amount / F.when(gas > 0, gas)).otherwise(F.lit(0.0)).alias("gas_efficiency"),
+        .when(gas != 0, amount / F.when(gas != 0, gas)).otherwise(F.lit(0.0)).alias("gas_efficiency"),
         (amount * F.lit(usd_per_eth)).alias("value_usd"),
         F.when(F.col("is_valid"), score).alias("risk_score"),
     )

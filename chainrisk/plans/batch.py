@@ -10,11 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import threading
-import time
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +24,7 @@ from chainrisk.plans.lookups import recent_transactions
 from chainrisk.schemas import FEATURE_COLUMNS, NETWORK_PROFILE_COLUMNS
 from chainrisk.session import checkpoint_dir, materialize, storage_dir
 from chainrisk.sources import files
+from chainrisk.sources.locks import Lock, RunRefused, fs_path
 from chainrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -35,60 +33,11 @@ RUN_COLUMNS = "status string, transaction_count bigint, address_count bigint, fe
               "processed_rows bigint, train_rows bigint, test_rows bigint"
 
 
-class RunRefused(RuntimeError):
-    """Another run of the same job holds the lock."""
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-LEASE_SECONDS = 15 * 60
-
-
-class Lock:
-    """A lock file that one run at a time can create, renewed by its run until it is released.
-
-    A lock that was not renewed for ``lease_seconds`` belongs to a run that died. The next run then
-    creates the lock file of the following generation; so no run removes a file that it did not make.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, lease_seconds: int = LEASE_SECONDS):
-        self.folder, self.fs = _fs_path(spark, folder)
-        self.fs.mkdirs(self.folder)
-        self.new_path = lambda name: _fs_path(spark, f"{folder}/{name}")[0]
-        generations = {int(f.getPath().getName()): f for f in self.fs.listStatus(self.folder)
-                       if f.getPath().getName().isdigit()}
-        newest = max(generations, default=-1)
-        if newest >= 0 and time.time() * 1000 - generations[newest].getModificationTime() < lease_seconds * 1000:
-            raise RunRefused(f"another run holds the lock in {folder}")
-        self.path = self.new_path(f"{newest + 1:012d}")
-        try:
-            self.fs.create(self.path, False).close()  # fails if another run was first
-        except Py4JJavaError as error:
-            raise RunRefused(f"another run took the lock in {folder} first") from error
-        self.released = threading.Event()
-        self.renewal = threading.Thread(target=self._renew, args=(lease_seconds / 3,), daemon=True)
-        self.renewal.start()
-
-    def _renew(self, seconds: float) -> None:
-        while not self.released.wait(seconds):
-            self.fs.setTimes(self.path, int(time.time() * 1000), -1)
-
-    def release(self) -> None:
-        """Ends the renewal and removes this run's own lock file."""
-        self.released.set()
-        self.renewal.join()
-        self.fs.delete(self.path, False)
-
-
 def publish(spark: SparkSession, staging: str, final: str) -> None:
     """Moves a finished folder to its final place, which must be new."""
-    _fs_path(spark, final)[1].mkdirs(_fs_path(spark, final)[0].getParent())
-    src, fs = _fs_path(spark, staging)
-    dst, _ = _fs_path(spark, final)
+    fs_path(spark, final)[1].mkdirs(fs_path(spark, final)[0].getParent())
+    src, fs = fs_path(spark, staging)
+    dst, _ = fs_path(spark, final)
     if fs.exists(dst) or not fs.rename(src, dst):
         raise RuntimeError(f"could not publish {staging} to {final}")
 

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chainrisk.operators import features as feat
+from chainrisk.operators import skew
 from chainrisk.operators.scoring import context_free_features, normalize_requests
 from chainrisk.operators.validation import (
     current_transactions,
@@ -212,7 +213,9 @@ def test_lookup_with_a_hot_key(spark):
         "id", "case when id % 3 = 0 then 'hot' when id % 3 = 1 then null else cast(id as string) end address")
     lookup = spark.range(0, 900, 4).selectExpr("cast(id as string) key", "id value").union(
         spark.sql("select 'hot', -1L"))
-    got = feat.hot_split_left_join(rows, "address", lookup, "key")
+    assert skew.hot_keys(rows, ["address", "id"], min_rows=100) == [["hot"], []]
     want = rows.join(lookup, rows["address"] == lookup["key"], "left").select("id", "address", "value")
-    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
-    assert feat.hot_split_left_join(rows.limit(0), "address", lookup, "key").count() == 0
+    for hot in (None, ["hot"], ["hot", "unknown", "8"]):
+        got = skew.hot_split_left_join(rows, "address", lookup, "key", hot)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert skew.hot_split_left_join(rows.limit(0), "address", lookup, "key").count() == 0

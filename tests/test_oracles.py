@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from chainrisk.plans import batch, features, landing, lookups, monitoring, quality, serving, streams
+from chainrisk.plans import batch, features, investigation, landing, lookups, monitoring, quality, serving, streams
 from tests.helpers import assert_same, duck_rows, duckdb_views, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "chainrisk" / "plans" / "sql"
@@ -59,6 +59,9 @@ JOBS = {
     "live_feed": monitoring.live_feed_job,
     "fraud_alerts": monitoring.fraud_alerts_job,
     "scoring_throughput": monitoring.scoring_throughput_job,
+    "trace_reported_funds": investigation.trace_reported_funds_job,
+    "build_training_set": investigation.build_training_set_job,
+    "fraud_case_files": investigation.fraud_case_files_job,
     "prediction_summary": monitoring.prediction_summary_job,
 }
 

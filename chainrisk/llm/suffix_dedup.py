@@ -95,7 +95,7 @@ def short_codes(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Places of anchors whose hash occurs in more than one document: doc_id and an array of places.
+    """Places of anchors whose hash occurs in more than one document: doc_id and its places, packed.
 
     The row without a doc_id has the crowded anchors instead, as ``short_codes``: those with over
     ``PASSAGES_SORTED`` different texts around them, summed over the batches.
@@ -170,22 +170,32 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         again = order[places[order] >= 0]
         ids = np.concatenate([ids[again], unpacked(group["settled_ids"])])
         places = np.concatenate([places[again], np.frombuffer(b"".join(group["settled_places"]), dtype=np.int32)])
-        order = np.argsort(ids, kind="stable")
-        ids, places = ids[order], places[order]
-        new = np.flatnonzero(np.append(True, np.diff(ids) != 0)[: len(ids)])
-        ends = np.append(new[1:], len(ids))
-        found = [places[i:j].tobytes() for i, j in zip(new, ends)]
-        held = pd.array(ids[new], dtype="Int64")
+        # One row for each part of the documents, however many there are.
+        part = ((ids.view(np.uint64) * MIXER >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((ids, part))
+        cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=buckets))
+        rows = [
+            (part[order[i]], zlib.compress(np.diff(ids[order[i:j]], prepend=0).tobytes(), 1), places[order[i:j]].tobytes())
+            for i, j in zip(cuts[:-1], cuts[1:])
+        ]
         if len(crowded):
-            found.append(crowded.tobytes())
-            held = pd.array([*held, None], dtype="Int64")
-        return pd.DataFrame({"doc_id": held, "places": found})
+            rows.append((-1, zlib.compress(b""), crowded.tobytes()))
+        return pd.DataFrame(rows, columns=["part", "ids", "places"])
+
+    def by_document(group: pd.DataFrame) -> pd.DataFrame:
+        if group["part"].iloc[0] < 0:
+            return pd.DataFrame({"doc_id": pd.array([None], dtype="Int64"), "places": [b"".join(group["places"])]})
+        ids, places = unpacked(group["ids"]), np.frombuffer(b"".join(group["places"]), dtype=np.int32)
+        order = np.argsort(ids, kind="stable")
+        new = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
+        found = [places[order[i:j]].tobytes() for i, j in zip(new, np.append(new[1:], len(ids)))]
+        return pd.DataFrame({"doc_id": pd.array(ids[order[new]], dtype="Int64"), "places": found})
 
     parts = docs.mapInPandas(
         emit, "bucket int, hashes binary, ids binary, places binary, settled_ids binary, settled_places binary"
     )
-    met = parts.groupBy("bucket").applyInPandas(meet, "doc_id long, places binary")
-    return met.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    met = parts.groupBy("bucket").applyInPandas(meet, "part int, ids binary, places binary")
+    return met.groupBy("part").applyInPandas(by_document, "doc_id long, places binary")
 
 
 def maximal_repeats(
@@ -269,7 +279,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     candidates = settle(repeated_anchors(docs, length).join(copied, "doc_id", "left"))
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # At most one in PASSAGES_SORTED anchors of the corpus is crowded.
-    lists = [codes for row in candidates.where("doc_id IS NULL").select("places").collect() for codes in row["places"]]
+    lists = [row["places"] for row in candidates.where("doc_id IS NULL").select("places").collect()]
     crowded = docs.sparkSession.sparkContext.broadcast(np.unique(np.frombuffer(b"".join(lists), dtype=np.uint64)))
 
     def passages(batch: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
@@ -282,7 +292,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             raw = text.encode("utf-8")
             whole = copied is not None and zlib.crc32(raw) in copied
             texts.append(b"" if whole else raw)
-            wanted.append(np.unique(np.frombuffer(b"".join(places), dtype=np.int32)).astype(np.int64) + (i << 32))
+            wanted.append(np.unique(np.frombuffer(places, dtype=np.int32)).astype(np.int64) + (i << 32))
         code = np.concatenate(wanted) if wanted else np.zeros(0, dtype=np.int64)
         for own, hashes, at, low, high in anchors(texts, length):
             rows = np.flatnonzero(np.isin(at + (own << 32), code, assume_unique=True))

@@ -10,9 +10,11 @@ largest first with the largest that fits beside it; smaller ones fill the tighte
 from __future__ import annotations
 
 import bisect
+import re
 import unicodedata
 import zlib
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +26,10 @@ from tokenizers import Tokenizer
 from chainrisk.llm.bpe import byte_alphabet
 from chainrisk.llm.storage import settle
 
-CACHED_WORDS = 200_000
-CLOSING_MARKS = ".,;:!?"
+CACHED_WORDS = 250_000
+CLOSING_MARKS = b".,;:!?"
+# What the vocabularies never merge across, in ASCII words without an apostrophe or a special token.
+UNITS = re.compile(rb"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
 PIECES = "doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -33,21 +37,22 @@ class WordIds(dict):
     """Packed 32-bit ids of words (UTF-8, without white space), for vocabularies that split at white space.
 
     A word of letters is one unit for these vocabularies and goes straight to their merge model, in
-    lower case; closing marks form a unit of their own. All else takes the tokenizer's full path.
+    lower case; digits and runs of other characters are units of their own. Words whose units are not
+    plain to see take the tokenizer's full path.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.alphabet = {byte: char for char, byte in byte_alphabet().items()}
+        self.tokenizer = load_tokenizer(vocabulary)
+        characters = {byte: char for char, byte in byte_alphabet().items()}
+        self.alphabet = "".join(characters[byte] for byte in range(256))
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self._encode(word.decode("utf-8"))
+            # For bytes, isalpha and lower know the letters of ASCII only.
+            ids = self._merge(word.lower()) if word.isalpha() else self._encode(word)
         if len(word) < 64:
             if len(self) >= CACHED_WORDS:
                 self.older = dict(self)
@@ -55,29 +60,39 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
-    def _encode(self, word: str) -> bytes:
+    def _merge(self, letters: bytes) -> bytes:
+        units = charmap_decode(letters, "strict", self.alphabet)[0]
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(units)]).tobytes()
+
+    def _encode(self, word: bytes) -> bytes:
+        if word.isascii() and b"'" not in word and b"<|" not in word:
+            units = UNITS.findall(word)
+            if len(units) > 1:
+                return b"".join(map(self.__getitem__, units))
         letters = word.rstrip(CLOSING_MARKS)
-        if letters.isalpha() and unicodedata.is_normalized("NFC", letters):
+        text = letters.decode("utf-8")
+        if text.isalpha() and unicodedata.is_normalized("NFC", text):
             if letters != word:
-                return self[letters.encode("utf-8")] + self[word[len(letters) :].encode("utf-8")]
-            if not word.islower():
-                word = "".join(map(str.lower, word))
-            if word.isalpha():
-                units = word.encode("utf-8").decode("latin-1").translate(self.alphabet)
-                return array("I", [token.id for token in self.tokenizer.model.tokenize(units)]).tobytes()
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+                return self[letters] + self[word[len(letters) :]]
+            lowered = text if text.islower() else "".join(map(str.lower, text))
+            if lowered.isalpha():
+                return self._merge(lowered.encode("utf-8"))
+        return array("I", self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=2)
-def load_words(vocabulary: str) -> WordIds:
-    return WordIds(vocabulary)
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Tokenizes each text, ends it with ``end_id`` and cuts it where it is longer than ``capacity``."""
 
     def cut(batches):
-        words = load_words(vocabulary)
+        words = WordIds(vocabulary)  # goes with its task, so that later stages have the memory
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []

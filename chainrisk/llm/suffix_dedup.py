@@ -269,6 +269,15 @@ def exact_copies(docs: DataFrame, length: int) -> DataFrame:
     return texts.join(repeated, "digest").where("first_id < doc_id").select("doc_id", "text_crc", "n_bytes")
 
 
+def compressed(text: F.Column) -> F.Column:
+    """Texts as compressed UTF-8, for the shuffles that have to carry them."""
+
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress(text.encode("utf-8"), 1) for text in texts], dtype=object)
+
+    return F.pandas_udf(pack, "binary")(text)
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans that a smaller doc_id holds too: doc_id and an array of text_crc, start and size.
 
@@ -288,8 +297,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         Around a crowded anchor these are all strings of ``length`` bytes, each with its own hash.
         """
         texts, wanted = [], []
-        for i, (text, places, copied) in enumerate(zip(batch["text"], batch["places"], batch["copied"])):
-            raw = text.encode("utf-8")
+        for i, (raw, places, copied) in enumerate(zip(batch["text"], batch["places"], batch["copied"])):
             whole = copied is not None and zlib.crc32(raw) in copied
             texts.append(b"" if whole else raw)
             wanted.append(np.unique(np.frombuffer(places, dtype=np.int32)).astype(np.int64) + (i << 32))
@@ -309,12 +317,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def locate(batches):
         for batch in batches:
+            batch["text"] = list(map(zlib.decompress, batch["text"]))
             places: list[tuple[list[int], list[int]]] = [([], []) for _ in range(len(batch))]
             for i, start, _, passage in passages(batch):
                 places[i][0].append(xxhash.xxh3_64_intdigest(passage) - (1 << 63))
                 places[i][1].append(start)
             found = pd.DataFrame(places, columns=["passage_ids", "starts"])
-            found["doc_id"], found["text_crc"] = batch["doc_id"], [zlib.crc32(text.encode("utf-8")) for text in batch["text"]]
+            found["doc_id"], found["text_crc"] = batch["doc_id"], list(map(zlib.crc32, batch["text"]))
             yield found
 
     def packed(known: dict[bytes, tuple[int, int]]) -> pd.DataFrame:
@@ -336,6 +345,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def collect(batches):
         for batch in batches:
+            batch["text"] = list(map(zlib.decompress, batch["text"]))
             ids = batch["doc_id"].tolist()
             known: dict[bytes, tuple[int, int]] = {}
             for i, _, anchor, passage in passages(batch):
@@ -376,7 +386,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     # The texts are shuffled once: both passes below, and the removal of the spans, read the same exchange.
     # The passages overlap and take more room than the texts, so they are cut out twice and never stored.
-    joined = docs.join(candidates, "doc_id")
+    joined = docs.withColumn("text", compressed(F.col("text"))).join(candidates, "doc_id")
     found = (
         joined.mapInPandas(collect, "bucket int, numbers binary, sizes binary, texts binary")
         .groupBy("bucket")
@@ -408,9 +418,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     def cleaned(texts: pd.Series, crcs: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
         rows = []
         for text, crc, at, size in zip(texts, crcs, starts, sizes):
-            raw = text.encode("utf-8")
+            raw = zlib.decompress(text)
             if crc is None or not (own := crc == zlib.crc32(raw)).any():
-                rows.append((text, len(raw), 0, 0, raw))
+                rows.append((raw.decode("utf-8"), len(raw), 0, 0, raw))
                 continue
             at, size = at[own], size[own]
             edges = np.zeros(len(raw) + 1, dtype=np.int64)
@@ -426,7 +436,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     spans = repeated_spans(docs.select(doc_id.alias("doc_id"), text.alias("text")), length)
     others = [c for c in docs.columns if c not in (text_col, "passages")]
     carried = [c for c in others if c != id_col or dict(docs.dtypes)[c] != "bigint"]
-    rows = docs.select(doc_id.alias("doc_id"), text.alias("text"), *([F.struct(*carried).alias("row")] if carried else []))
+    rows = docs.select(doc_id.alias("doc_id"), compressed(text).alias("text"), *([F.struct(*carried).alias("row")] if carried else []))
     joined = rows.join(spans, "doc_id", "left")
     done = cleaned("text", "spans.text_crc", "spans.start", "spans.size")
     own_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from chainrisk.llm.storage import settle
 
 PIECE = 20  # bytes of an anchor
-BLOCK = 1 << 20  # bytes of text worked on at once
+BLOCK = 1 << 17  # bytes of text worked on at once; arrays of this size stay in the processor's cache
 PASSAGES_AT_ONCE = 100_000
 PASSAGES_SORTED = 1 << 14  # in one suffix array, and the rest of the last anchor, which has no more either
 FEW = 16  # texts around an anchor in a batch that are counted without comparing them
@@ -84,7 +84,8 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
                 own = text_of[starts[new]]
                 last = starts[np.append(new[1:], len(starts)) - 1]
                 anchor = place[starts[new]]
-                yield own + at, hashes[anchor], anchor - first[own], starts[new] - first[own], last - first[own]
+                small = (x.astype(np.int32) for x in (anchor - first[own], starts[new] - first[own], last - first[own]))
+                yield (own + at).astype(np.int32), hashes[anchor], *small
         at = end
 
 
@@ -278,9 +279,10 @@ def compressed(text: F.Column) -> F.Column:
     return F.pandas_udf(pack, "binary")(text)
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, packed_docs: DataFrame, length: int) -> DataFrame:
     """Spans that a smaller doc_id holds too: doc_id and an array of text_crc, start and size.
 
+    ``packed_docs`` holds the same rows with compressed texts; these are what is shuffled.
     Of equal texts only the first is searched; the others go as a whole.
     """
     copies = settle(exact_copies(docs, length))
@@ -303,7 +305,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             wanted.append(np.unique(np.frombuffer(places, dtype=np.int32)).astype(np.int64) + (i << 32))
         code = np.concatenate(wanted) if wanted else np.zeros(0, dtype=np.int64)
         for own, hashes, at, low, high in anchors(texts, length):
-            rows = np.flatnonzero(np.isin(at + (own << 32), code, assume_unique=True))
+            own = own.astype(np.int64)
+            near = code[slice(*np.searchsorted(code, [own[0] << 32, own[-1] + 1 << 32]))]
+            rows = np.flatnonzero(np.isin(at + (own << 32), near, assume_unique=True))
             dense = np.isin(short_codes(hashes[rows], groups), crowded.value)
             for i, start, end, anchor, split in zip(
                 own[rows].tolist(), low[rows].tolist(), high[rows].tolist(), hashes[rows].view(np.int64).tolist(), dense.tolist()
@@ -386,7 +390,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     # The texts are shuffled once: both passes below, and the removal of the spans, read the same exchange.
     # The passages overlap and take more room than the texts, so they are cut out twice and never stored.
-    joined = docs.withColumn("text", compressed(F.col("text"))).join(candidates, "doc_id")
+    joined = packed_docs.join(candidates, "doc_id")
     found = (
         joined.mapInPandas(collect, "bucket int, numbers binary, sizes binary, texts binary")
         .groupBy("bucket")
@@ -433,11 +437,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
         return pd.DataFrame(rows, columns=["text", "n_bytes", "n_removed", "n_spans", "kept"])
 
     text, doc_id = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    spans = repeated_spans(docs.select(doc_id.alias("doc_id"), text.alias("text")), length)
     others = [c for c in docs.columns if c not in (text_col, "passages")]
     carried = [c for c in others if c != id_col or dict(docs.dtypes)[c] != "bigint"]
     rows = docs.select(doc_id.alias("doc_id"), compressed(text).alias("text"), *([F.struct(*carried).alias("row")] if carried else []))
-    joined = rows.join(spans, "doc_id", "left")
+    plain = docs.select(doc_id.alias("doc_id"), text.alias("text"))
+    joined = rows.join(repeated_spans(plain, rows.select("doc_id", "text"), length), "doc_id", "left")
     done = cleaned("text", "spans.text_crc", "spans.start", "spans.size")
     own_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
     kept = [(F.col("row")[c] if c in carried else own_id).alias(c) for c in others]

@@ -49,3 +49,32 @@ def test_dates_do_not_depend_on_session_time_zone(spark, sf001):
         assert run() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_each_lookup_runs_once(spark, data_root):
+    """The hot keys come from the base rows, so a later join never repeats the ones before it."""
+    from chainrisk.operators.joins import join_balances
+
+    root = f"{data_root}/sf0.001"
+    plan = plan_text(join_balances(read_table(spark, root, "chain_txs"), read_table(spark, root, "address_balances")))
+    assert plan.count("FileScan parquet [hash") == 1 and plan.count("balance#") and plan.count("address_balances.parquet") <= 2
+
+
+def test_gas_efficiency_of_negative_gas(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from chainrisk.operators.scoring import context_free_features, normalize_requests
+
+    one = read_table(spark, f"{data_root}/sf0.001", "score_requests").limit(1).withColumn("value", F.lit(4.0))
+    for gas, want in ((-2.0, -2.0), (0.0, 0.0), (8.0, 0.5)):
+        got = context_free_features(normalize_requests(one.withColumn("gas_used", F.lit(gas)))).first()
+        assert got["gas_efficiency"] == want
+
+
+def test_stream_report_before_any_data(spark):
+    from chainrisk.operators.validation import validation_report, with_transaction_errors
+    from chainrisk.schemas import CHAIN_TXS
+    from chainrisk.streaming.jobs import report_from_totals
+
+    totals = spark.createDataFrame([], "message string, n bigint, passed bigint, errors bigint")
+    assert report_from_totals(totals).collect() == validation_report(with_transaction_errors(spark.createDataFrame([], CHAIN_TXS))).collect()

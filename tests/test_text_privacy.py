@@ -117,3 +117,11 @@ def test_audit_events_round_trip_without_clear_addresses(spark, data_root, scrat
             if clear:
                 assert clear not in ev["input_json"]
         assert ev["model_version"] == "rules"
+
+
+def test_strings_read_like_python_literals(spark):
+    from chainrisk.functions.text import python_str_literal
+
+    texts = ["plain", "it's", 'a "b"', "'\"", "\\", "\n\r\t", "\x00\x1b\x7f", "\x85\xa0\xad", "​ ", "\U000e0001 🎉", "é漢", ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", python_str_literal("t").alias("r"))
+    assert {r["i"]: r["r"] for r in rows.collect()} == {i: repr(t) for i, t in enumerate(texts)}

@@ -244,3 +244,46 @@ def prediction_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
         F.count("flag").alias("scored"),
         F.count_if(F.coalesce("flag", F.lit(False))).alias("flagged"),
     )
+
+
+CURRENT_THRESHOLD = 0.6
+
+
+def tune_threshold(log: DataFrame, reports: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Per model version the flagging threshold with the highest F1 against the verdicts, and today's F1.
+
+    A threshold flags scores strictly above it; 0 and every served score are tried, and of equally good ones
+    the largest wins. Events first become one row per version and score. What lies above a score is summed in
+    two levels, over buckets of scores and within a bucket, so that no task sorts all scores of a version.
+    """
+    score = F.coalesce(F.when(~F.isnan("confidence"), F.col("confidence")), F.lit(0.5))
+    events = matched_events(log, reports).select("model_version", score.alias("score"), (F.col("truth") == 1).cast("int").alias("fraud"))
+    current = F.sum(F.when(F.col("score") > CURRENT_THRESHOLD, F.col("fraud")).otherwise(0))
+    totals = events.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("fraud").alias("frauds"), current.alias("current_tp"),
+        F.count_if(F.col("score") > CURRENT_THRESHOLD).alias("current_flagged"))
+    zero = totals.select("model_version", F.lit(0.0).alias("score"), F.lit(0).alias("fraud"), F.lit(0).alias("n"))
+    counts = events.withColumn("n", F.lit(1)).unionByName(zero).groupBy("model_version", "score").agg(
+        F.sum("fraud").alias("tp"), F.sum("n").alias("flagged"))
+    counts = counts.withColumn("bucket", F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score"))) * buckets))
+
+    def above(window, column: str) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    by_bucket = Window.partitionBy("model_version").orderBy(F.col("bucket").desc())
+    in_bucket = Window.partitionBy("model_version", "bucket").orderBy(F.col("score").desc())
+    higher = counts.groupBy("model_version", "bucket").agg(F.sum("tp").alias("tp"), F.sum("flagged").alias("flagged")).select(
+        "model_version", "bucket", above(by_bucket, "tp").alias("higher_tp"), above(by_bucket, "flagged").alias("higher_flagged"))
+    tried = counts.join(higher, ["model_version", "bucket"]).select(
+        "model_version", F.col("score").alias("threshold"), (above(in_bucket, "tp") + F.col("higher_tp")).alias("tp"),
+        (above(in_bucket, "flagged") + F.col("higher_flagged")).alias("flagged")).join(totals, "model_version")
+
+    def f1(tp: str, flagged: str) -> Column:  # 2 tp + fp + fn is the number flagged and the number of frauds
+        both = F.col(flagged) + F.col("frauds")
+        return F.when(F.col(tp) > 0, 2 * F.col(tp) / F.when(both > 0, both)).otherwise(F.lit(0.0))
+
+    best = tried.withColumn("f1", f1("tp", "flagged")).withColumn("current_f1", f1("current_tp", "current_flagged"))
+    chosen = best.groupBy("model_version").agg(F.max(F.struct("f1", "threshold", "tp", "flagged", "frauds", "rows", "current_f1")).alias("b"))
+    return chosen.select(
+        "model_version", "b.rows", "b.threshold", "b.tp", (F.col("b.flagged") - F.col("b.tp")).alias("fp"),
+        (F.col("b.frauds") - F.col("b.tp")).alias("fn"), "b.f1", "b.current_f1")

@@ -92,3 +92,8 @@ def context_free_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 def heuristic_score_job(spark: SparkSession, root: str, preset: str = "api") -> DataFrame:
     return scoring.heuristic_score(read_table(spark, root, "score_requests"), preset)
+
+
+def tune_threshold_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which flagging threshold would have served best, by model version."""
+    return monitoring.tune_threshold(_log(spark, root), _reports(spark, root))

@@ -59,6 +59,7 @@ JOBS = {
     "live_feed": monitoring.live_feed_job,
     "fraud_alerts": monitoring.fraud_alerts_job,
     "scoring_throughput": monitoring.scoring_throughput_job,
+    "tune_threshold": monitoring.tune_threshold_job,
     "trace_reported_funds": investigation.trace_reported_funds_job,
     "build_training_set": investigation.build_training_set_job,
     "fraud_case_files": investigation.fraud_case_files_job,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainrisk.operators.cases import fraud_case_files
 from chainrisk.operators.history import training_set
 from chainrisk.operators.payloads import logged_requests
+from chainrisk.operators.tokens import token_calls
 from chainrisk.operators.tracing import trace_funds, transfers_with_verdicts
 from chainrisk.plans.features import valid_transactions
 from chainrisk.session import materialize, new_run_dir
@@ -43,3 +44,16 @@ def recover_logged_requests(log: DataFrame, path: str) -> DataFrame:
 
 def recover_logged_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return recover_logged_requests(read_table(spark, root, "prediction_log"), new_run_dir(spark, "logged_requests"))
+
+
+def token_ledger(txs: DataFrame, receipts: DataFrame, path: str) -> DataFrame:
+    """Writes the ledger of token transfers and approvals; calls that can't be decoded are set aside."""
+    spark = txs.sparkSession
+    calls = materialize(token_calls(txs, receipts), "token_calls")
+    store.put(calls.where("kind IS NULL").select("transaction_hash", "input"), f"{path}/undecoded", 0)
+    store.put(calls.where("kind IS NOT NULL").drop("input"), f"{path}/ledger", 0)
+    return store.read(spark, f"{path}/ledger").drop(store.BATCH)
+
+
+def token_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    return token_ledger(valid_transactions(spark, root), read_table(spark, root, "tx_receipts"), new_run_dir(spark, "tokens"))

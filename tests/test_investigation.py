@@ -141,3 +141,22 @@ def test_logged_requests_equal_the_sent_ones(spark, data_root):
         read_table(spark, root, "score_requests").withColumnRenamed("value", "sent_value").select("request_id", "sent_value"), "request_id")
     whole = pairs.where("NOT array_contains(errors, 'Invalid JSON')")
     assert whole.count() > 30 and whole.where("NOT value <=> sent_value").count() == 0
+
+
+def test_token_calls_are_decoded(spark, scratch):
+    """Made-up calls: whole ones, with more text after them, in capitals, failed, and broken in several ways."""
+    a, b, big = "0" * 24 + "a" * 40, "0" * 24 + "B" * 40, "f" * 64
+    calls = {
+        "ok": "0xa9059cbb" + a + big, "more": "0xA9059CBB" + b + "0" * 63 + "a" + "12", "of": "0x23b872dd" + a + b + "0" * 64,
+        "approve": "0x095ea7b3" + b + "0" * 62 + "10", "failed": "0xa9059cbb" + a + big, "short": "0xa9059cbb" + a + big[1:],
+        "dirty": "0xa9059cbb1" + a[1:] + big, "no hex": "0xa9059cbb" + a + "g" * 64, "other": "0x12345678" + a + big, "none": "0x", "null": None}
+    txs = spark.createDataFrame([(h, "0xFrom", "0xToken", data) for h, data in calls.items()],
+                                "hash string, from_address string, to_address string, input string")
+    receipts = spark.sql("SELECT h AS hash, 1L AS gas_used, s AS status, 0 AS logs, now() AS fetched_at FROM VALUES ('ok', 1), ('failed', 0) v(h, s)")
+    got = {r["transaction_hash"]: tuple(r)[1:] for r in investigation.token_ledger(txs, receipts, scratch).collect()}
+    x, y = "0x" + "a" * 40, "0x" + "b" * 40
+    assert got == {
+        "ok": ("transfer", "0xtoken", "0xfrom", x, str(2**256 - 1), True), "more": ("transfer", "0xtoken", "0xfrom", y, "10", False),
+        "of": ("transfer", "0xtoken", x, y, "0", False), "approve": ("approval", "0xtoken", "0xfrom", y, "16", False)}
+    aside = store.read(spark, f"{scratch}/undecoded").collect()
+    assert {r["transaction_hash"] for r in aside} == {"short", "dirty", "no hex"}

@@ -8,7 +8,6 @@ in all words together.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +21,6 @@ WORDS_AT_ONCE = 40_000
 LONGEST = 48  # bytes; longer words are taken in parts
 PER_BYTE = 8.0  # factor that keeps products of small probabilities within range
 SMOOTHING = 0.05
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class Pieces:
@@ -193,7 +191,7 @@ def identify_language(
         totals = np.stack([np.bincount(text_of, logs[flat, x], len(texts)) for x in range(len(languages))], axis=1)
         best = totals.argmax(axis=1)
         score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        named = np.array([LETTER.search(text) is not None for text in texts], dtype=bool)
+        named = np.array([any(map(str.isalpha, text)) for text in texts], dtype=bool)
         return pd.DataFrame(
             {
                 "lang_pred": np.where(named, np.array(languages, dtype=object)[best], "und"),

@@ -193,7 +193,7 @@ def test_language_of_unseen_texts(spark):
     """Made-up languages that differ in their syllables only."""
     syllables = {"aa": "ka to mi re lu", "bb": "sch ung ein der ich", "cc": "eau que ion ais tre"}
     rng = random.Random(3)
-    rows = [(i, None, None) for i in range(3)] + [(3, "12 !?", "aa"), (4, "", "bb"), (5, "x" * 50_000, None)]
+    rows = [(i, None, None) for i in range(3)] + [(3, "12 !? ½² ①Ⅷ", "aa"), (4, "", "bb"), (5, "x" * 50_000, None)]
     for i in range(6, 306):
         lang = rng.choice(list(syllables))
         words = ["".join(rng.choices(syllables[lang].split(), k=3)) for _ in range(12)]

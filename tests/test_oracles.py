@@ -44,6 +44,7 @@ JOBS = {
     "upsert_address_profiles": landing.upsert_address_profiles_job,
     "stream_transactions": streams.stream_transactions_job,
     "stream_fraud_alerts": streams.stream_fraud_alerts_job,
+    "stream_service_alerts": streams.stream_service_alerts_job,
     "audit_trail": monitoring.audit_trail_job,
     "verify_integrity": lookups.verify_integrity_job,
     "write_raw": serving.write_raw_job,

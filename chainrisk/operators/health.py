@@ -10,6 +10,7 @@ from chainrisk.functions.units import utc_date
 from chainrisk.operators.features import fired_rules_column
 from chainrisk.operators.joins import latest_receipts
 from chainrisk.operators.monitoring import latest_verdicts
+from chainrisk.operators.quantiles import group_quantiles
 from chainrisk.operators.scoring import unique_events
 
 SLOW_MS = 1000
@@ -55,10 +56,14 @@ def score_drift(log: DataFrame) -> DataFrame:
 
 def response_times(log: DataFrame) -> DataFrame:
     """Per model version and date: latency quantiles, the slowest prediction and the share above a second."""
-    return unique_events(log).groupBy("model_version", utc_date("logged_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("predictions"), F.percentile("latency_ms", F.lit(0.5)).alias("median_ms"),
-        F.percentile("latency_ms", F.lit(0.95)).alias("p95_ms"), F.max("latency_ms").alias("max_ms"),
+    events = unique_events(log).select("model_version", utc_date("logged_at").alias("day"), "latency_ms")
+    keys = ["model_version", "day"]
+    figures = events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("predictions"), F.max("latency_ms").alias("max_ms"),
         F.avg((F.col("latency_ms") > SLOW_MS).cast("double")).alias("slow_share"))
+    quantiles = group_quantiles(events, keys, "latency_ms", {"median_ms": 0.5, "p95_ms": 0.95})
+    return figures.join(quantiles, keys, "left").select(
+        *keys, "predictions", "median_ms", "p95_ms", "max_ms", "slow_share")
 
 
 def rule_effectiveness(features: DataFrame, reports: DataFrame) -> DataFrame:

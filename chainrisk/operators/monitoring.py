@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainrisk.functions.text import hash_key
 from chainrisk.functions.units import utc_date
+from chainrisk.operators.quantiles import with_rows_below
 from chainrisk.operators.scoring import is_flagged, risk_level, served_score, unique_events
 from chainrisk.operators.validation import latest_per_key
 
@@ -89,38 +90,19 @@ def daily_metrics(log: DataFrame, reports: DataFrame) -> DataFrame:
     return agg.select("day", "rows", *figs[:3], figs[3].alias("f1_score"))
 
 
-def rank_auc(scored: DataFrame, group: str, score: str, label: str, buckets: int = 1024) -> DataFrame:
+def rank_auc(scored: DataFrame, group: str, score: str, label: str, buckets: int = 256) -> DataFrame:
     """Exact ROC AUC per group: P(positive scores higher than negative), ties counting half.
 
-    Counts collapse to one row per (group, score). The number of negatives below each score is
-    a prefix sum computed in two levels: totals per coarse score bucket (a small table), then a
-    running sum inside each (group, bucket) window, so the ordering work is spread over
-    ``buckets`` partitions per group instead of one.
+    Counts collapse to one row per (group, score) before they are ranked.
     """
-    s = F.col(score).cast("double")
-    counts = scored.groupBy(group, s.alias("s")).agg(
+    counts = scored.groupBy(group, F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
     )
-    lo_hi = counts.groupBy(group).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
-    bucketed = counts.join(lo_hi, group).withColumn(
-        "b", F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / F.when(width > 0, width)),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    )
-    per_bucket = bucketed.groupBy(group, "b").agg(F.sum("neg").alias("bneg"))
-    before = per_bucket.withColumn(
-        "neg_before_bucket",
-        F.coalesce(F.sum("bneg").over(Window.partitionBy(group).orderBy("b")
-                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("bneg")
-    w = Window.partitionBy(group, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.join(before, [group, "b"]).withColumn(
-        "neg_below", F.col("neg_before_bucket") + F.coalesce(F.sum("neg").over(w), F.lit(0))
-    )
+    ranked = with_rows_below(counts, [group], "s", "neg", buckets)
     agg = ranked.groupBy(group).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"),
+        F.sum(F.col("pos").cast("double") * (F.col("below") + 0.5 * F.col("neg"))).alias("u"),
     )
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return agg.select(

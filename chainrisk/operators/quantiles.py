@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainrisk.functions.units import nan_to_null
@@ -144,3 +144,43 @@ def exact_quantiles(df: DataFrame, columns: Mapping[str, Column], probs: Sequenc
             vals.append(_interpolate(resolved[(n, r0)], resolved[(n, r1)], frac))
         out[n] = vals
     return out
+
+
+def with_rows_below(counts: DataFrame, groups: Sequence[str], value: str, rows: str, parts: int = 256) -> DataFrame:
+    """Adds ``below``: the sum of ``rows`` over all smaller values of the same group.
+
+    ``counts`` holds one row per group and value. Each group is cut at approximate quantiles of its values,
+    so that no task sorts a whole group, however its values cluster: totals of the parts are summed first,
+    then rows within each part.
+    """
+    groups = list(groups)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = counts.groupBy(*groups).agg(F.percentile_approx(value, shares, 10_000).alias("_cuts"))
+    part = F.size(F.filter("_cuts", lambda cut: cut <= F.col(value)))
+    placed = counts.join(cuts, groups).withColumn("_part", part).drop("_cuts")
+
+    def before(window, column):
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = placed.groupBy(*groups, "_part").agg(F.sum(rows).alias("_total"))
+    earlier = totals.select(*groups, "_part", before(Window.partitionBy(*groups).orderBy("_part"), "_total").alias("_earlier"))
+    within = before(Window.partitionBy(*groups, "_part").orderBy(value), rows)
+    return placed.join(earlier, [*groups, "_part"]).withColumn("below", F.col("_earlier") + within).drop("_part", "_earlier")
+
+
+def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, one column for each name in ``probs``.
+
+    The value at a rank is the largest one with no more rows below it than that rank, so each quantile is
+    a plain maximum over the distinct values. Rows without a value don't count.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = counts.groupBy(*groups).agg(F.sum("_n").alias("_size"))
+    ranked = with_rows_below(counts, groups, value, "_n").join(sizes, list(groups))
+
+    def quantile(p: float) -> Column:
+        position = F.lit(float(p)) * (F.col("_size") - 1)
+        low, high = (F.max(F.when(F.col("below") <= rank(position), F.col(value))) for rank in (F.floor, F.ceil))
+        return low + (high - low) * F.max(position - F.floor(position))
+
+    return ranked.groupBy(*groups).agg(*[quantile(p).alias(name) for name, p in probs.items()])

@@ -153,28 +153,30 @@ def _is_floating(dt: T.DataType) -> bool:
 def table_quality(tables: Mapping[str, DataFrame], expected: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per (table, expected column): rows, presence, nulls, infinities and duplicates.
 
-    Per table this is one aggregation for the column counts plus one distinct count; both use
-    partial aggregation, and the tables are combined with ``unionByName``.
+    Each table is read once: equal rows are counted first, and all figures are sums over these counts.
     """
     parts = []
     for name, df in tables.items():
         types = dict((f.name, f.dataType) for f in df.schema.fields)
         entries = []
+
+        def affected(condition):
+            return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+
         for c in expected[name]:
             if c in types:
                 colref = F.col(f"`{c}`")
                 nulls = colref.isNull() | F.isnan(colref) if _is_floating(types[c]) else colref.isNull()
                 infs = is_infinite(colref) if _is_floating(types[c]) else F.lit(False)
-                entries.append((c, True, F.count_if(nulls), F.count_if(infs)))
+                entries.append((c, True, affected(nulls), affected(infs)))
             else:
-                entries.append((c, False, F.lit(None).cast("long"), F.lit(None).cast("long")))
-        stats = df.agg(
-            F.count(F.lit(1)).alias("rows"),
+                entries.append((c, False, F.lit(None), F.lit(None)))
+        stats = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies")).agg(
+            affected(F.lit(True)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
             *[e[2].cast("long").alias(f"n{i}") for i, e in enumerate(entries)],
             *[e[3].cast("long").alias(f"i{i}") for i, e in enumerate(entries)],
         )
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        rows = stats.crossJoin(distinct_rows).select(
+        rows = stats.select(
             F.lit(name).alias("table_name"),
             "rows",
             (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),

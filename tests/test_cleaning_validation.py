@@ -7,10 +7,12 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chainrisk.operators import cleaning, monitoring, summary, validation
+from chainrisk.operators.quantiles import group_quantiles, with_rows_below
 from chainrisk.schemas import CHAIN_TXS
 
 NAN, INF = float("nan"), float("inf")
@@ -152,3 +154,39 @@ def test_exact_quantiles_match_sorting(spark, limit):
         lo, hi = clean[math.floor(pos)], clean[math.ceil(pos)]
         want = lo if lo == hi else lo + (hi - lo) * (pos - math.floor(pos))
         assert g == want
+
+
+def test_group_quantiles_match_sorting(spark):
+    """Most values of the large group lie close together, and one is far away."""
+    rnd = random.Random(3)
+    groups = {"large": [1 + rnd.randrange(400) * 1e-9 for _ in range(2000)] + [1e6], "pair": [4.0, 1.0], "one": [7.0]}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("pair", None), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r for r in group_quantiles(df, ["g"], "x", {"low": 0.0, "middle": 0.5, "high": 0.95}).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert tuple(got[g])[1:] == pytest.approx(tuple(np.quantile(values, [0.0, 0.5, 0.95])), rel=1e-14)
+
+
+def test_clustered_scores_are_spread(spark):
+    counts = spark.createDataFrame([("g", 0.5 + i * 1e-9, 2) for i in range(1000)] + [("g", 1e9, 1)], "g string, s double, n int")
+    ranked = with_rows_below(counts, ["g"], "s", "n", parts=10)
+    assert [r["below"] for r in ranked.orderBy("s").collect()] == list(range(0, 2001, 2))
+
+
+def test_approximate_quartile_fences(spark):
+    """The 25th and 75th of 100 values are 23 and 73, so the fences lie at -52 and 148; values on them are inside."""
+    values = [*range(1, 97), -52.0, -52.1, 148.0, 148.1, None]
+    df = spark.createDataFrame([(str(v), None if v is None else float(v)) for v in values], "transaction_hash string, x double")
+    flagged = validation.iqr_flags(df, ["x"], approximate=True).where("x_outlier").collect()
+    assert {r[0] for r in flagged} == {"-52.1", "148.1"}
+
+
+def test_quality_counts_copies(spark):
+    rows = [(1, NAN), (1, NAN), (None, INF), (2, None), (2, 0.5), (2, 0.5), (2, 0.5)]
+    df = spark.createDataFrame(rows, "`a.b` int, x double")
+    found = {r["column_name"]: r for r in validation.table_quality({"t": df}, {"t": ["a.b", "x", "y"]}).collect()}
+    assert {c: (r["rows"], r["duplicate_rows"], r["null_count"], r["infinite_count"]) for c, r in found.items()} == {
+        "a.b": (7, 3, 1, 0), "x": (7, 3, 3, 1), "y": (7, 3, None, None)}
+    empty = validation.table_quality({"t": df.where("false")}, {"t": ["x"]}).collect()
+    assert [tuple(r)[2:] for r in empty] == [(0, True, 0, 0, 0, False)]

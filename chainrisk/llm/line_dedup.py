@@ -2,7 +2,7 @@
 
 The hashes of all long lines are range-partitioned and sorted by hash, document and position.
 Each task streams its range: the first document of a run keeps the line, later ones lose it. What
-comes back is a small bitmap of kept lines per document, never text. A line so common that its run
+comes back is a small bitmap of dropped lines per document, never text. A line so common that its run
 crosses from one range into the next is settled from one summary row for each end of a range.
 """
 
@@ -116,10 +116,10 @@ def stream_runs(batches, min_docs: int):
         yield summary(run_key, docs, winner)
 
 
-def keep_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
-    """Compressed bitmap of kept lines for each document that loses any: doc_id, text_crc, kept_lines.
+def drop_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """Compressed bitmap of dropped lines for each document that loses any: doc_id, text_crc, dropped_lines.
 
-    A set bit keeps the line; lines past the last bit are kept. ``text_crc`` tells apart rows that
+    A set bit drops the line, so the zeros that fill the last byte keep theirs, as do lines past the last bit. ``text_crc`` tells apart rows that
     share an id but not their text.
     """
     columns = ["kind", "doc_id", "text_crc", "position", "high", "low", "docs"]
@@ -148,15 +148,15 @@ def keep_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     @F.pandas_udf("binary")
     def bitmap(positions: pd.Series) -> pd.Series:
         out = []
-        for dropped in positions:
-            kept = np.ones(max(dropped) + 1, dtype=bool)
-            kept[dropped] = False
-            out.append(zlib.compress(np.packbits(kept).tobytes()))
+        for places in positions:
+            dropped = np.zeros(max(places) + 1, dtype=bool)
+            dropped[places] = True
+            out.append(zlib.compress(np.packbits(dropped).tobytes()))
         return pd.Series(out, dtype=object)
 
     place = ["doc_id", "text_crc", "position"]
     lines = found.where("kind = 'drop'").select(place).union(settled.select(place))
-    return lines.groupBy("doc_id", "text_crc").agg(bitmap(F.collect_list("position")).alias("kept_lines"))
+    return lines.groupBy("doc_id", "text_crc").agg(bitmap(F.collect_list("position")).alias("dropped_lines"))
 
 
 def drop_repeated_lines(
@@ -179,17 +179,17 @@ def drop_repeated_lines(
                 rows.append((text, text.count("\n") + 1, 0))
                 continue
             lines = text.split("\n")
-            kept = np.unpackbits(np.frombuffer(zlib.decompress(packed), dtype=np.uint8))[: len(lines)].tolist()
-            kept += [1] * (len(lines) - len(kept))
-            left = [line for line, keep in zip(lines, kept) if keep]
+            dropped = np.unpackbits(np.frombuffer(zlib.decompress(packed), dtype=np.uint8))[: len(lines)].tolist()
+            dropped += [0] * (len(lines) - len(dropped))
+            left = [line for line, drop in zip(lines, dropped) if not drop]
             rows.append(("\n".join(left), len(lines), len(lines) - len(left)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
     text, doc_id = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    bitmaps = keep_bitmaps(docs.select(doc_id.alias("doc_id"), text.alias("text")), min_chars, min_docs)
+    bitmaps = drop_bitmaps(docs.select(doc_id.alias("doc_id"), text.alias("text")), min_chars, min_docs)
     rows = docs.select(F.struct(*docs.columns).alias("row"), doc_id.alias("doc_id"), F.crc32(text).alias("text_crc"))
     joined = rows.join(bitmaps, ["doc_id", "text_crc"], "left")
-    done = cleaned(F.coalesce(F.col("row")[text_col], F.lit("")), "kept_lines")
+    done = cleaned(F.coalesce(F.col("row")[text_col], F.lit("")), "dropped_lines")
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text_col, "lines")]
     return joined.withColumn("done", done).select(
         *kept, F.col("done.text").alias(text_col), F.struct("done.n_lines", "done.n_dropped").alias("lines")

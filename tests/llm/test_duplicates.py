@@ -100,6 +100,13 @@ def test_repeated_lines(spark, batch):
     assert {r.doc_id: (r.text, r.lines.n_lines, r.lines.n_dropped) for r in rows} == slow_line_dedup(texts, 9, 5)
 
 
+def test_lines_after_a_dropped_line_stay(spark):
+    shared = "a line that is long enough to count here"
+    texts = ["\n".join([*["own"] * (i % 11), shared, *[f"own {i}"] * (i % 7)]) for i in range(80)]
+    rows = drop_repeated_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.text, r.lines.n_lines, r.lines.n_dropped) for r in rows} == slow_line_dedup(texts, 40, 5)
+
+
 def test_repeated_lines_without_ids_or_rows(spark):
     shared = "a line that is long enough to count here"
     rows = drop_repeated_lines(documents(spark, [shared] * 6, ids=[None, None, 1, 2, 3, 4])).collect()

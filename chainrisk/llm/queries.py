@@ -94,10 +94,11 @@ def find_secrets_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document the number of spans of each rule, a digest of these spans, and all spans as text."""
     secrets = F.col("secrets")
     base = F.filter(secrets, lambda s: s["kind"] < 3)
-    counts = [
-        F.size(F.filter(secrets, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(name)
-        for kind, name in enumerate(["n_assign", "n_access", "n_hex"])
-    ]
+
+    def spans_of(kind: int) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [spans_of(kind).alias(name) for kind, name in enumerate(["n_assign", "n_access", "n_hex"])]
     found = find_secrets(read_table(spark, root, "documents"))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(secrets).alias("spans"))
 

@@ -17,7 +17,8 @@ def features(spark, data_root):
 
 @pytest.mark.parametrize("job", [
     lambda features, registry: models.isolation_forest(features),
-], ids=["isolation_forest"])
+    lambda features, registry: models.synthetic_labels(features),
+], ids=["isolation_forest", "synthetic_labels"])
 def test_features_are_computed_once(spark, features, scratch, job):
     computed = spark.sparkContext.accumulator(0)
 

@@ -10,10 +10,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from chainrisk.operators.validation import quality_findings
+from chainrisk.operators.validation import quality_findings, row_digest
 from chainrisk.schemas import FEATURES, TRANSACTION_FIELDS
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,16 @@ def read_raw(spark: SparkSession, lines_path: str | None = None, array_paths: Se
     return out
 
 
+def count_differences(left: DataFrame, right: DataFrame) -> int:
+    """How many rows only one of two tables with the same columns has; copies of a row count.
+
+    Rows are compared by the SHA-256 digest of all their values, so that 32 bytes of each are shuffled.
+    """
+    signed = [rows.select(row_digest(rows).alias("digest"), F.lit(sign).alias("sign")) for rows, sign in ((left, 1), (right, -1))]
+    surplus = signed[0].union(signed[1]).groupBy("digest").agg(F.abs(F.sum("sign")).alias("n"))
+    return surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def warn_quality(df: DataFrame, expected: Sequence[str], name: str) -> list[str]:
     findings = quality_findings(df, expected, name)
     for f in findings:

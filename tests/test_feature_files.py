@@ -49,3 +49,11 @@ def test_record_of_a_run(spark, data_root, scratch):
     profile = network_profile(spark.createDataFrame(window, txs.schema)).first().asDict()
     assert stored["network_profile"] == pytest.approx({c: profile[c] for c in stored["network_profile"]})
     assert stored["run_at"] == record["run_at"].replace(tzinfo=None)
+
+
+def test_rows_that_only_one_table_has_are_counted(spark):
+    columns = "id long, name string, value double"
+    left = spark.createDataFrame([(1, "a", 0.0), (1, "a", 0.0), (2, None, None), (3, "c", 1.5)], columns)
+    right = spark.createDataFrame([(1, "a", -0.0), (2, None, None), (3, "c", 1.25)], columns)
+    assert files.count_differences(left, right) == 3
+    assert files.count_differences(left, left) == files.count_differences(left.limit(0), right.limit(0)) == 0

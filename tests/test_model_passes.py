@@ -18,7 +18,8 @@ def features(spark, data_root):
 @pytest.mark.parametrize("job", [
     lambda features, registry: models.isolation_forest(features),
     lambda features, registry: models.synthetic_labels(features),
-], ids=["isolation_forest", "synthetic_labels"])
+    lambda features, registry: models.train_model(features, registry, "logistic_regression")[0],
+], ids=["isolation_forest", "synthetic_labels", "train_model"])
 def test_features_are_computed_once(spark, features, scratch, job):
     computed = spark.sparkContext.accumulator(0)
 

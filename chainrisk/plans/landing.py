@@ -18,7 +18,7 @@ from chainrisk.functions.units import utc_date, utc_wall_clock
 from chainrisk.operators import features as feat
 from chainrisk.operators.validation import current_transactions, latest_per_key, split_valid, validate_blocks
 from chainrisk.schemas import ADDRESS_PROFILE, TRANSACTION_COLUMNS
-from chainrisk.session import checkpoint_dir, new_run_dir
+from chainrisk.session import checkpoint_dir, materialize, new_run_dir
 from chainrisk.sources import store
 from chainrisk.sources.blocks import block_range, flatten_blocks
 from chainrisk.sources.tables import read_table
@@ -113,59 +113,91 @@ def merge_transactions_job(spark: SparkSession, root: str, store_dir: str | None
 
 
 PAIR_KEYS = ["from_address", "to_address"]
+CONTRIBUTION = [*PAIR_KEYS, "value", "timestamp"]
+# A landing as it is compared with others of its hash: by time, then by its other columns in table order.
+LANDING = ["landed_at", *PAIR_KEYS, "value", "gas_price", "gas_used", "block_number", "timestamp"]
+
+
+def rows_known(stored: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``stored`` rows that may agree with one of ``rows`` in ``columns``; none that does is missing.
+
+    Of all stored rows only 8-byte hashes are shuffled. The hashes found are stored, so that Spark knows how few
+    they are and can pick the rows where they lie.
+    """
+    hashed = F.xxhash64(*columns).alias("_id")
+    ids = stored.select(hashed).join(rows.select(hashed), "_id", "left_semi").distinct()
+    return stored.withColumn("_id", hashed).join(materialize(ids, "known"), "_id", "left_semi").drop("_id")
+
+
+def transaction_changes(landings: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What valid ``landings`` change: rows that become current (``sign`` 1) and those that they replace (-1).
+
+    ``stored`` holds the changes of earlier batches. ``moved`` tells whether the profiles change with it.
+    """
+    both = landings.select("hash", F.struct(*LANDING).alias("after"))
+    if stored is None:
+        both = both.withColumn("before", F.when(F.lit(False), F.col("after")))
+    else:
+        known = rows_known(stored.where("sign = 1"), landings, ["hash"])
+        both = both.unionByName(known.select("hash", F.struct(*LANDING).alias("before")), allowMissingColumns=True)
+    latest = both.groupBy("hash").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    changed = latest.where("after IS NOT NULL AND (before IS NULL OR after > before)")
+    same = [F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")) for c in CONTRIBUTION]
+    moved = F.col("before").isNull() | ~(same[0] & same[1] & same[2] & same[3])
+    entries = F.array(F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")),
+                      F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")))
+    return changed.select("hash", moved.alias("moved"), F.inline(entries)).where("row IS NOT NULL") \
+        .select("hash", "moved", "sign", "row.*")
 
 
 def apply_profile_batch(rows: DataFrame, store_dir: str, number: int) -> None:
-    """Applies one landing batch to the stored pair table and address profiles.
+    """Applies one landing batch to the stored address profiles.
 
-    Valid landings are stored first. The (sender, receiver) pairs of the new rows, and of all stored
-    rows that share a hash with them, are aggregated again, and then the profiles of the
-    addresses in those pairs. All of this is read from stored rows, so a batch that was stopped
-    anywhere gives the same tables when it is applied again. Pairs and profiles that no longer
-    have a transaction are stored as removed.
+    The changes to current transactions are stored first. Transactions that are new add to the stored totals of
+    their addresses. Where one was replaced, the totals of its addresses are built again from all stored
+    changes, since a largest or first value can't be taken back. All of this is read from stored rows, so a
+    batch that was stopped anywhere gives the same tables when it is applied again. Addresses that no longer
+    have a transaction are stored with no transactions.
     """
     spark = rows.sparkSession
-    tx_path, pair_path, profile_path = (f"{store_dir}/{name}" for name in ("valid_transactions", "pairs", "profiles"))
+    change_path, profile_path = f"{store_dir}/transaction_changes", f"{store_dir}/profile_totals"
     valid, _ = split_valid(rows)
-    store.put(current_transactions(valid), tx_path, number)
-    landed = store.read(spark, tx_path)
-    new = landed.where(F.col(store.BATCH) == store.batch_name(number)).select("hash")
-    touched = landed.join(new, "hash", "left_semi").select(*PAIR_KEYS).distinct().checkpoint(eager=True)
-    current = store.read_latest(spark, tx_path, ["hash"], ["landed_at"])
-    same_pair = [F.col(f"p.{k}").eqNullSafe(F.col(f"t.{k}")) for k in PAIR_KEYS]
-    pairs = feat.address_pairs(current.alias("p").join(touched.alias("t"), same_pair, "left_semi"))
-    store_current(pairs, touched, PAIR_KEYS, pair_path, number)
-    affected = touched.select(F.explode(F.array(*PAIR_KEYS)).alias("address")).where("address IS NOT NULL").distinct()
-    stored = read_current(spark, pair_path, PAIR_KEYS)
-    related = stored.join(affected, stored["from_address"] == affected["address"], "left_semi").unionByName(
-        stored.join(affected, stored["to_address"] == affected["address"], "left_semi")).dropDuplicates(PAIR_KEYS)
-    profiles = feat.profiles_from_pairs(related).join(affected, "address", "left_semi")
-    store_current(profiles.select(*PROFILE_COLUMNS), affected, ["address"], profile_path, number)
-
-
-def store_current(rows: DataFrame, keys_touched: DataFrame, keys: list[str], path: str, number: int) -> None:
-    """Stores ``rows`` as the new state of all touched keys; those without a row count as removed."""
-    same = [F.col(f"k.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    state = keys_touched.alias("k").join(rows.withColumn("_present", F.lit(True)).alias("r"), same, "left")
-    rest = [F.col(f"r.{c}") for c in rows.columns if c not in keys]
-    store.put(state.select(*[F.col(f"k.{k}") for k in keys], *rest, F.col("r._present")), path, number)
-
-
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    return store.read_latest(spark, path, keys).where("_present").drop("_present")
+    store.put(transaction_changes(valid.select("hash", *LANDING), store.read_others(spark, change_path, number)), change_path, number)
+    stored = store.read(spark, change_path)
+    is_own = F.col(store.BATCH) == store.batch_name(number)
+    moved = stored.where(is_own & F.col("moved"))
+    added = moved.where("sign = 1").select(*CONTRIBUTION)
+    pairs = feat.added_pairs(added, rows_known(stored.where(~is_own), added, PAIR_KEYS))
+    replaced = materialize(moved.where("sign = -1").select(F.explode(F.array(*PAIR_KEYS)).alias("address"))
+                           .where("address IS NOT NULL").distinct(), "replaced")
+    totals = feat.sent_totals(pairs).unionByName(feat.received_totals(pairs), allowMissingColumns=True) \
+        .join(replaced, "address", "left_anti").withColumn("rebuilt", F.lit(False))
+    again = replaced.withColumn("rebuilt", F.lit(True))
+    for side, side_totals in zip(PAIR_KEYS, (feat.sent_totals, feat.received_totals)):
+        of_side = stored.join(replaced, stored[side] == replaced["address"], "left_semi")
+        current = of_side.groupBy("hash", *LANDING).agg(F.sum("sign").alias("n")).where("n > 0")
+        again = again.unionByName(side_totals(feat.address_pairs(current)).withColumn("rebuilt", F.lit(True)), allowMissingColumns=True)
+    before = store.read_others(spark, profile_path, number)
+    store.put(feat.updated_totals(totals.unionByName(again), before, store.BATCH), profile_path, number)
+
+
+def stored_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The address profiles as of the last applied batch."""
+    totals = store.read_latest(spark, f"{store_dir}/profile_totals", ["address"])
+    return feat.profiles_from_totals(totals.where("transaction_count > 0 OR unique_senders_count > 0"))
 
 
 def upsert_address_profiles(txs: DataFrame, store_dir: str, period: str = "day") -> DataFrame:
     """Keeps stored address profiles current batch by batch; resumes after the last applied batch."""
     spark = txs.sparkSession
     checkpoint_dir(spark)
-    log_path = f"{store_dir}/profiles_log"
+    log_path = f"{store_dir}/profile_totals_log"
     for number, batch in new_batches(txs, log_path, period):
         apply_profile_batch(batch_rows(txs, batch), store_dir, number)
         store.record_batch(spark, log_path, number, batch[0])
-    if not store.exists(spark, f"{store_dir}/profiles"):
+    if not store.exists(spark, f"{store_dir}/profile_totals"):
         return spark.createDataFrame([], ADDRESS_PROFILE)
-    return read_current(spark, f"{store_dir}/profiles", ["address"]).select(*PROFILE_COLUMNS)
+    return stored_profiles(spark, store_dir).select(*PROFILE_COLUMNS)
 
 
 def upsert_address_profiles_job(spark: SparkSession, root: str, store_dir: str | None = None,

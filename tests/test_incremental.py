@@ -128,6 +128,26 @@ def test_upsert_profiles_equal_rebuild(spark, sf0001, scratch):
     assert_same(spark_rows(resumed)[1], spark_rows(want.select(*got.columns))[1])
 
 
+def test_profiles_follow_replaced_landings(spark, sf0001, scratch):
+    """Later rows of the same hashes, made up for the test, lower values and move them to other addresses."""
+    txs = read_table(spark, sf0001, "chain_txs").where("landed_at < '2025-01-03'")
+    less = F.floor(F.col("value") / 3).cast("decimal(38,0)")
+    tied = txs.where("hash > '0xc'").withColumn("value", less)
+    moved = txs.where("hash < '0x4'").withColumn("value", less).withColumn("to_address", F.col("from_address")) \
+        .withColumn("landed_at", F.expr("landed_at + interval 7 days"))
+    for landed in (txs, txs.union(tied), txs.union(tied).union(moved)):
+        got = landing.upsert_address_profiles(landed, scratch, period="week")
+        want = feat.address_profiles(valid_current_transactions(landed))
+        assert_same(spark_rows(got)[1], spark_rows(want.select(*got.columns))[1])
+
+
+def test_few_known_rows_are_found_without_a_shuffle_of_all(spark):
+    stored = spark.range(10_000).selectExpr("cast(id as string) hash", "id value")
+    found = landing.rows_known(stored, stored.where("value % 1000 = 7"), ["hash"])
+    assert sorted(r.value for r in found.collect()) == list(range(7, 10_000, 1000))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_land_blocks_quarantines_and_reruns_idempotently(spark, data_root, scratch):
     blocks = read_table(spark, os.path.join(data_root, "odd"), "chain_blocks")
     first = landing.land_blocks(blocks, scratch).count()

@@ -5,9 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from chainrisk.functions.text import packed_hash, unpacked_hash
+from chainrisk.operators import features as feat
+from chainrisk.operators import ml
 from chainrisk.plans import models
-from chainrisk.plans.features import engineer_features_job
+from chainrisk.plans.features import engineer_features_job, model_features_job
+from chainrisk.schemas import MODEL_FEATURE_COLUMNS
 from chainrisk.session import materialize
+from tests.helpers import assert_same, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +35,28 @@ def test_features_are_computed_once(spark, features, scratch, job):
 
     assert job(features.withColumn("gas_price", counted("gas_price")), scratch).count() > 0
     assert computed.value == features.count()
+
+
+def test_models_read_columns_of_the_feature_table(spark, data_root, features, monkeypatch):
+    seen = []
+    engineer = feat.engineer_features
+    monkeypatch.setattr(feat, "engineer_features", lambda txs, **more: seen.append(txs) or engineer(txs, **more))
+    rows = model_features_job(spark, f"{data_root}/sf0.001")
+    assert_same(spark_rows(rows)[1], spark_rows(features.select("transaction_hash", "risk_score", *MODEL_FEATURE_COLUMNS))[1])
+    longest = seen[0].agg(*[F.max(F.length(c)) for c in ("from_address", "to_address")]).first()
+    assert "input" not in seen[0].columns and max(longest) == 20
+
+
+def test_packed_hashes_keep_their_text(spark):
+    digits = "0123456789abcdef" * 4
+    hashes = [f"0x{digits}", f"0x{digits.upper()}", f"0x{digits[:63]}F"]
+    rows = spark.createDataFrame([(h,) for h in hashes], "hash string").withColumn("packed", packed_hash("hash"))
+    found = rows.select("hash", unpacked_hash("packed"), F.length("packed")).collect()
+    assert [tuple(r) for r in found] == [(h, h, n) for h, n in zip(hashes, (32, 66, 66))]
+
+
+def test_only_infinite_values_need_a_second_median(spark):
+    rows = [(1.0, 1.0, None), (2.0, 2.0, None), (None, None, None), (4.0, 4.0, None), (9.0, float("inf"), None)]
+    prep = ml.fit_preparation(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"], scale=False)
+    assert prep["median_missing"] == {"a": 3.0, "b": 3.0, "c": None}
+    assert prep["median_infinite"] == {"a": 3.0, "b": 2.5, "c": None}

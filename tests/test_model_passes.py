@@ -60,3 +60,11 @@ def test_only_infinite_values_need_a_second_median(spark):
     prep = ml.fit_preparation(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"], scale=False)
     assert prep["median_missing"] == {"a": 3.0, "b": 3.0, "c": None}
     assert prep["median_infinite"] == {"a": 3.0, "b": 2.5, "c": None}
+
+
+def test_versions_of_one_registry_share_the_split(spark, data_root, monkeypatch):
+    calls = []
+    split = models.split_labelled
+    monkeypatch.setattr(models, "split_labelled", lambda *rows, **more: calls.append(1) or split(*rows, **more))
+    assert models.model_registry_job(spark, f"{data_root}/sf0.001").count() == 2
+    assert len(calls) == 1

@@ -68,3 +68,13 @@ def test_versions_of_one_registry_share_the_split(spark, data_root, monkeypatch)
     monkeypatch.setattr(models, "split_labelled", lambda *rows, **more: calls.append(1) or split(*rows, **more))
     assert models.model_registry_job(spark, f"{data_root}/sf0.001").count() == 2
     assert len(calls) == 1
+
+
+def test_addresses_are_looked_up_before_features_are_made(spark, data_root, monkeypatch):
+    seen = []
+    for name in ("join_sender", "join_receiver"):
+        join = getattr(feat, name)
+        monkeypatch.setattr(feat, name, lambda rows, *more, join=join: seen.append(rows.columns) or join(rows, *more))
+    model_features_job(spark, f"{data_root}/sf0.001")
+    assert len(seen) == 2
+    assert not {"transaction_amount", "gas_efficiency", "value_usd"} & {c for columns in seen for c in columns}

@@ -78,3 +78,9 @@ def test_addresses_are_looked_up_before_features_are_made(spark, data_root, monk
     model_features_job(spark, f"{data_root}/sf0.001")
     assert len(seen) == 2
     assert not {"transaction_amount", "gas_efficiency", "value_usd"} & {c for columns in seen for c in columns}
+
+
+def test_logistic_regression_leaves_rows_where_they_are(features, monkeypatch):
+    train = models.rule_labelled(features)
+    monkeypatch.setattr(type(train), "repartition", lambda *more: pytest.fail("rows were shuffled"))
+    assert ml.fit_model(train, "logistic_regression").predict(train).count() == train.count()

@@ -84,3 +84,12 @@ def test_logistic_regression_leaves_rows_where_they_are(features, monkeypatch):
     train = models.rule_labelled(features)
     monkeypatch.setattr(type(train), "repartition", lambda *more: pytest.fail("rows were shuffled"))
     assert ml.fit_model(train, "logistic_regression").predict(train).count() == train.count()
+
+
+def test_forest_rows_travel_with_packed_hashes(features, monkeypatch):
+    train = models.rule_labelled(features)
+    seen = []
+    deal = type(train).repartition
+    monkeypatch.setattr(type(train), "repartition", lambda rows, *more: seen.append(rows.dtypes) or deal(rows, *more))
+    ml.fit_model(train, "random_forest")
+    assert len(seen) == 1 and "binary" in dict(seen[0]).values() and "string" not in dict(seen[0]).values()
